@@ -11,7 +11,7 @@ WORK_DIR_KEY = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "presswork") -> SparkSession:
+                  app_name: str = "presswork", driver_memory: str = "8g") -> SparkSession:
     """Create (or reuse) a session with the settings these jobs expect.
 
     Adaptive execution re-plans joins and partition counts at run time and
@@ -27,6 +27,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.driver.memory", driver_memory)
         .getOrCreate()
     )
 
@@ -34,30 +35,26 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """Return a folder below the session's shared checkpoint directory.
 
-    On a cluster ``spark.checkpoint.dir`` names shared storage that every
-    executor can reach; job outputs, streaming checkpoints and lineage cuts
-    all live below it.  Only a local-mode session without the setting gets
-    a fresh temporary folder, which is then recorded on the session.
+    On a cluster ``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``)
+    names shared storage that every executor can reach; job outputs,
+    streaming checkpoints and lineage cuts all live below it.  Only a
+    local-mode session without either setting gets a fresh temporary
+    folder, which then becomes its checkpoint directory.
     """
-    base = spark.conf.get(WORK_DIR_KEY, None)
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir() or spark.conf.get(WORK_DIR_KEY, None)
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(
-                f"set {WORK_DIR_KEY} to a shared folder before running presswork jobs"
-            )
-        base = tempfile.mkdtemp(prefix="presswork-")
-        spark.conf.set(WORK_DIR_KEY, base)
-        spark.sparkContext.setCheckpointDir(base)
-    path = os.path.join(base, *parts) if parts else base
-    return path
+                f"set {WORK_DIR_KEY} to a shared folder before running presswork jobs")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="presswork-"))
+        base = sc.getCheckpointDir()
+    return os.path.join(base, *parts) if parts else base
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint`` has a directory and return it."""
+    """Make sure ``DataFrame.checkpoint`` has a directory and return the work folder."""
     base = work_dir(spark)
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(os.path.join(base, "lineage"))
+        spark.sparkContext.setCheckpointDir(base)
     return base
