@@ -1,0 +1,35 @@
+"""Per-document term counts computed inside one row.
+
+Sorting a document's term array and cutting it at value changes gives
+``(term, tf)`` pairs without a grouped aggregate, which lets a streaming
+query feed them straight into a single stateful aggregation by term.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from presswork.operators.terms import TERM_PATTERN
+
+
+def doc_terms(doc: Column, stop_words: list[str]) -> Column:
+    """Lower-cased non-stop-word terms of a document, in order."""
+    terms = F.transform(F.regexp_extract_all(F.coalesce(doc, F.lit("")), F.lit(TERM_PATTERN), 0), F.lower)
+    if stop_words:
+        terms = F.filter(terms, lambda t: ~t.isin(*stop_words))
+    return terms
+
+
+def term_frequencies(terms: Column) -> Column:
+    """``array<struct<term, tf>>`` of the distinct terms of an array with their counts."""
+    s = F.array_sort(terms)
+    n = F.size(s)
+    starts = F.filter(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))),
+                      lambda i: (i == 0) | (s[i] != s[i - 1]))
+    m = F.size(starts)
+    pairs = F.transform(starts, lambda st, j: F.struct(
+        s[st].alias("term"),
+        (F.when(j + 1 < m, starts[j + 1]).otherwise(n) - st).cast("long").alias("tf")))
+    empty = F.array().cast("array<struct<term:string,tf:bigint>>")
+    return F.when(n > 0, pairs).otherwise(empty)

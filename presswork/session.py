@@ -58,3 +58,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
     return base
+
+
+def run_dir(spark: SparkSession, job: str, folder: str) -> str:
+    """Work folder of ``job`` for one input folder (restartable state lives here)."""
+    import hashlib
+    tag = hashlib.md5(os.path.abspath(folder).encode()).hexdigest()[:12]
+    return work_dir(spark, "presswork", job, tag)
