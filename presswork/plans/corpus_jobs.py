@@ -11,6 +11,19 @@ from presswork.sources.sinks import write_table
 from presswork.sources.tables import Inputs
 from presswork.streaming.revisions import RevisionTable
 
+#: The clean labelled corpus: each story's highest revision, kept when its section is 0..3.
+LABELLED_CORPUS_SQL = """
+select story_id, coalesce(story, '') as story, section, outlet, published_at, ingested_at, revision
+from (select *, row_number() over (partition by story_id order by revision desc) as rn
+      from story_train) as latest
+where rn = 1 and section in (0, 1, 2, 3)
+"""
+
+#: Labelled stories of section 2 (the default of ``stories_of_section``).
+STORIES_OF_SECTION_SQL = """
+select story_id, story from (""" + LABELLED_CORPUS_SQL + """) as corpus where section = 2
+"""
+
 
 def story_ingest_validation(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Clean labelled corpus: latest revision per story, valid sections only.

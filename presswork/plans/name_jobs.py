@@ -12,6 +12,28 @@ from presswork.session import work_dir
 from presswork.sources.sinks import write_table
 from presswork.sources.tables import Inputs
 
+#: The distinct lower-case names of ranked directors, as DuckDB SQL over the input tables.
+DIRECTOR_RANKING_NAMES_SQL = """
+select distinct lower(director_name) as name
+from director_ranking
+where director_name is not null
+"""
+
+#: Lower-case film titles that are neither missing nor made only of ASCII digits.
+FILM_TITLE_NAMES_SQL = """
+select film_id, lower(title) as title
+from film_catalog
+where title is not null and not regexp_full_match(title, '[0-9]+')
+"""
+
+#: One row per film and director piece of the lower-cased cell cut at every comma-space.
+DIRECTOR_NAME_LIST_SQL = """
+select film_id, cast(pos - 1 as integer) as pos, parts[pos] as director
+from (select film_id, string_split(lower(director), ', ') as parts
+      from film_catalog where director is not null) as cells,
+     range(1, len(parts) + 1) as r(pos)
+"""
+
 
 def gazetteer_build(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Distinct lower-case person names from cast cells and ranked actors, written as a table."""
