@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presswork.models.linear import predict_linear
+from presswork.session import ensure_checkpoint_dir
 
 
 @dataclass
@@ -58,4 +59,7 @@ def fit_naive_bayes(features: DataFrame, labels: DataFrame, vocabulary: DataFram
              .select(F.col(label).alias("section"), "term",
                      F.log((F.col("s") + smoothing) / (F.col("total") + smoothing * n_terms)).alias("log_prob"),
                      prior_map[F.col(label)].alias("log_prior")))
-    return NaiveBayesModel(table, classes, priors)
+    # The fitted table (terms x sections) is stored once, so scoring and
+    # every evaluation pass read it instead of repeating the fit.
+    ensure_checkpoint_dir(features.sparkSession)
+    return NaiveBayesModel(table.checkpoint(eager=True), classes, priors)
