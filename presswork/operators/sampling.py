@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presswork.operators.ranking import rank_within
+from presswork.operators.ranking import ROWS_PER_BUCKET, rank_within
 from presswork.operators.terms import holdout_size
 
 #: Seed of the splits used by the classifier jobs.
@@ -51,13 +51,14 @@ def threshold_holdout(corpus: DataFrame, ratio: float = 0.25, seed: int = SEED,
                          .otherwise(F.lit("train")).alias("split"))
 
 
-def stratified_folds(corpus: DataFrame, k: int = 3, label: str = "section", key: str = "story_id") -> DataFrame:
+def stratified_folds(corpus: DataFrame, k: int = 3, label: str = "section", key: str = "story_id",
+                     rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """``key, label, fold``: per label, rows ordered by key cut into k consecutive runs.
 
     With n rows in a label the first ``n mod k`` folds get one row more.
     """
     base = corpus.select(key, label)
-    ranked = rank_within(base, [label], key)
+    ranked = rank_within(base, [label], key, rows_per_bucket=rows_per_bucket)
     sizes = base.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
     q = F.floor(F.col("_n") / k)
     r = F.col("_n") - q * k

@@ -118,3 +118,24 @@ def test_folds_partition_every_class(spark):
         sizes = sorted(sum(1 for r in g) for _, g in itertools.groupby(sorted(grp, key=lambda r: r["fold"]),
                                                                       key=lambda r: r["fold"]))
         assert sizes[-1] - sizes[0] <= 1
+
+
+def test_rank_within_many_buckets_matches_sorting(spark):
+    from presswork.operators.ranking import rank_within
+    rows = [(i % 3, f"k{(i * 7919) % 1000:04d}") for i in range(1000)]
+    df = spark.createDataFrame(rows, "g int, key string")
+    got = {(r["g"], r["key"]): r["rank"] for r in rank_within(df, ["g"], "key", rows_per_bucket=37).collect()}
+    for g in range(3):
+        keys = sorted(k for gg, k in rows if gg == g)
+        assert [got[(g, k)] for k in keys] == list(range(len(keys)))
+
+
+def test_stratified_folds_with_small_buckets(spark):
+    df = spark.createDataFrame([(i * 3 + 1, i % 2) for i in range(301)], "story_id long, section int")
+    folds = {r["story_id"]: r["fold"] for r in sp.stratified_folds(df, 3, rows_per_bucket=16).collect()}
+    for c in range(2):
+        ids = sorted(i * 3 + 1 for i in range(301) if i % 2 == c)
+        n, k = len(ids), 3
+        q, r = divmod(n, k)
+        expect = [f for f in range(k) for _ in range(q + (1 if f < r else 0))]
+        assert [folds[i] for i in ids] == expect
