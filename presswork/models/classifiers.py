@@ -202,7 +202,10 @@ class RidgeSections(_Linear):
 
         def fit_class(c):
             part = data.withColumn("_y", F.when(F.col("label") == c, 1.0).otherwise(-1.0))
-            st = part.agg(F.stddev_samp("_y")).first()[0] or 0.0
+            # LinearRegression scales its penalty by the target's standard deviation:
+            # the population one in the normal-equation solver, the sample one in L-BFGS.
+            std = F.stddev_pop("_y") if solver == "normal" else F.stddev_samp("_y")
+            st = part.agg(std).first()[0] or 0.0
             reg = self.alpha * st / n if st > 0 else 0.0
             m = LinearRegression(featuresCol="features", labelCol="_y", regParam=reg, elasticNetParam=0.0,
                                  standardization=False, fitIntercept=True, solver=solver,
