@@ -53,3 +53,23 @@ def test_one_prediction_per_story_from_known_sections(separable, name):
     assert set(preds.values()) <= {0, 1, 2, 3}
     correct = sum(preds[i] == y[i] for i in range(48) if i != 5)
     assert correct >= 45
+
+
+def test_ridge_cv_leave_one_out_errors_match_refits(separable):
+    from presswork.models.ridge_cv import RidgeCVSections
+    x, y, fdf, sdf = separable
+    model = RidgeCVSections().fit(fdf, sdf, N_FEATURES)
+    xc = x - x.mean(axis=0)
+    t = np.where(y[:, None] == np.array(model.classes)[None, :], 1.0, -1.0)
+    tc = t - t.mean(axis=0)
+    expected = []
+    for a in model.alphas:
+        err = 0.0
+        for i in range(len(y)):
+            keep = np.arange(len(y)) != i
+            w = np.linalg.solve(xc[keep].T @ xc[keep] + a * np.eye(N_FEATURES), xc[keep].T @ tc[keep])
+            err += float(((tc[i] - xc[i] @ w) ** 2).sum())
+        expected.append(err)
+    assert model.loo_errors == pytest.approx(expected, rel=1e-8)
+    best = min(range(len(expected)), key=lambda i: (expected[i], model.alphas[i]))
+    assert model.alpha == model.alphas[best]
