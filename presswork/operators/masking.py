@@ -69,14 +69,19 @@ def trie_pattern(names: list[str]) -> str | None:
 
 
 def collect_names(gazetteer: DataFrame, column: str = "name") -> list[str]:
-    """Bring a size-checked name list to the driver for compilation."""
-    stats = gazetteer.agg(F.count(column).alias("n"), F.sum(F.length(column)).alias("chars")).first()
-    n, chars = int(stats["n"] or 0), int(stats["chars"] or 0)
-    if n > MAX_NAMES or chars > MAX_NAME_CHARS:
+    """Bring a size-checked name list to the driver for compilation.
+
+    One job: at most ``MAX_NAMES + 1`` names are fetched, so an oversized
+    list is refused without ever being collected whole.
+    """
+    rows = gazetteer.select(column).where(F.col(column).isNotNull()).limit(MAX_NAMES + 1).collect()
+    names = [r[0] for r in rows]
+    chars = sum(len(x) for x in names)
+    if len(names) > MAX_NAMES or chars > MAX_NAME_CHARS:
         raise ValueError(
-            f"name list of {n} names / {chars} characters exceeds the compiled-pattern bound "
-            f"({MAX_NAMES} / {MAX_NAME_CHARS}); split the corpus by name source instead")
-    return [r[0] for r in gazetteer.select(column).where(F.col(column).isNotNull()).collect()]
+            f"name list of more than {MAX_NAMES} names or {MAX_NAME_CHARS} characters exceeds the "
+            "compiled-pattern bound; split the corpus by name source instead")
+    return names
 
 
 def mask_column(text: Column, names: list[str], marker: str = MARKER) -> Column:
