@@ -44,7 +44,7 @@ def test_ridge_matches_closed_form(separable):
         assert model.intercepts[k] == pytest.approx(b, abs=1e-6)
 
 
-@pytest.mark.parametrize("name", ["ridge", "svm_one_vs_rest", "logistic_regression"])
+@pytest.mark.parametrize("name", ["ridge", "svm_one_vs_rest", "svm_one_vs_one", "logistic_regression"])
 def test_one_prediction_per_story_from_known_sections(separable, name):
     x, y, fdf, sdf = separable
     model = clf.make(name).fit(fdf, sdf, N_FEATURES)
