@@ -15,6 +15,8 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from presswork.llm.tables import stored
+
 WORD = r"[^\x20\x09-\x0D]+"
 VOTES = GOOD, BAD, ABSTAIN = 1, -1, 0
 
@@ -141,3 +143,12 @@ def judge_quality(docs: DataFrame, least: float = 0.5) -> DataFrame:
     odds, weights = fit_votes(votes.where(~failed), list(rules))
     return (votes.withColumn("base_failed", failed).withColumn("quality", posterior(odds, weights))
             .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= least)).drop(*rules))
+
+
+def keep_good(docs: DataFrame, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that :func:`judge_quality` keeps, unchanged.
+
+    Rows that share a ``doc_id`` stay if all of them would be kept.
+    """
+    judged = judge_quality(docs, least).where("not kept").select(F.col("doc_id").alias("_gone")).distinct()
+    return docs.join(stored(judged), F.col("doc_id").eqNullSafe(F.col("_gone")), "left_anti")

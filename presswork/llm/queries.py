@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presswork.llm import decontaminate, jaccard_join, mixing, quality, secret_scan, sharding, token_counts
+from presswork.llm import (decontaminate, jaccard_join, mixing, passages, quality, secret_scan, sharding, suffix_dedup,
+                           token_counts)
 from presswork.llm.tables import read_table
 
 
@@ -20,6 +21,20 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
         decontaminate.contaminated().alias("contaminated"), "spans")
 
 
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that recur in the corpus."""
+    left = suffix_dedup.remove_repeats(read_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), "n_spans",
+                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more of every document that recur, in words."""
+    found = passages.find_passages(read_table(spark, folder, "documents"))
+    words = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"])
+    return found.select("doc_id", F.size("spans").cast("long").alias("n_passages"), words.alias("n_repeated_words"), "spans")
+
+
 def document_links(spark: SparkSession, folder: str) -> DataFrame:
     """Class of similar documents and number of links of every document."""
     return jaccard_join.join_similar(read_table(spark, folder, "documents"))
