@@ -38,4 +38,4 @@ def spans_by_text(fragments: DataFrame, found: DataFrame) -> DataFrame:
     return (fragments.select("key", "start", "id").join(found, "id")
             .select("key", F.transform("spans", lambda s: F.struct(
                 (s["first"] + F.col("start")).alias("first"), (s["last"] + F.col("start")).alias("last"))).alias("spans"))
-            .groupBy("key").agg(F.array_distinct(F.flatten(F.collect_list("spans"))).alias("spans")))
+            .groupBy("key").agg(F.flatten(F.collect_list("spans")).alias("spans")))
