@@ -38,7 +38,8 @@ PERIOD, COVER = 31, (1, 5, 11, 24, 25, 27)
 EDGE = 32
 #: Text sorted at once.
 BLOCK_BYTES = 1 << 20
-SLICE = 2 << 20
+#: Text anchored at once; small enough for the arrays to stay in cache.
+SLICE = 256 << 10
 
 
 def anchored_stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -186,7 +187,7 @@ def sort_fragments(table: pa.Table) -> pa.Table:
 
 
 def find_repeats(texts: DataFrame) -> DataFrame:
-    """``key, spans`` of the texts (``key, text``) that hold recurring strings; spans may overlap."""
+    """``key, spans`` of the texts (``key, text``) that hold recurring strings."""
     wanted = recurring_anchors(texts)
     fragments = stored(cut_fragments(texts.join(wanted, "key"))
                        .withColumn("id", text_key(F.col("fragment"))))
