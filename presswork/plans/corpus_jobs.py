@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswork.operators import corpus as cp
-from presswork.session import work_dir
+from presswork.session import run_dir, table_version
 from presswork.sources.sinks import write_table
 from presswork.sources.tables import Inputs
 from presswork.streaming.revisions import RevisionTable
@@ -32,7 +32,7 @@ def story_ingest_validation(spark: SparkSession, folder: str, out_dir: str | Non
     (with the reason) and the count of collapsed repeat rows; returns the
     clean corpus as written.
     """
-    out = out_dir or work_dir(spark, "presswork", "ingest")
+    out = out_dir or run_dir(spark, "ingest", folder)
     raw = Inputs(spark, folder).story_train
     write_table(cp.quarantine(raw), f"{out}/quarantine")
     write_table(cp.collapsed_repeats(raw), f"{out}/collapsed_repeats")
@@ -50,10 +50,11 @@ def story_revision_upsert(spark: SparkSession, folder: str, out_dir: str | None
 
     The merge keeps each story's highest revision.  Applied days are logged,
     so a stopped run resumes from the first unapplied day and re-applying a
-    day changes nothing.
+    day changes nothing.  Every version of the input has a log of its own.
     """
-    out = out_dir or work_dir(spark, "presswork", "revision_upsert")
-    raw = Inputs(spark, folder).story_train.withColumn("_day", F.to_date("ingested_at"))
+    stories = Inputs(spark, folder).story_train
+    out = out_dir or run_dir(spark, "revision_upsert", folder, table_version(stories))
+    raw = stories.withColumn("_day", F.to_date("ingested_at"))
     table = RevisionTable(spark, out)
     table.apply_batches(raw, "_day", batches_per_commit=days_per_commit)
     return table.read()

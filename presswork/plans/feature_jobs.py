@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from presswork.operators import sampling as sp
 from presswork.operators import terms as tm
 from presswork.plans.features import Corpora
-from presswork.session import ensure_checkpoint_dir, work_dir
+from presswork.session import ensure_checkpoint_dir, run_dir
 
 #: Relative standard deviation of the approximate distinct counts.
 APPROX_RSD = 0.01
@@ -150,6 +150,6 @@ def section_feature_build(spark: SparkSession, folder: str, out_dir: str | None
     """
     c = Corpora(spark, folder)
     fs = FeatureSet(c)
-    out = out_dir or work_dir(spark, "presswork", "features")
+    out = out_dir or run_dir(spark, "features", folder)
     fs.model.save(f"{out}/vocabulary")
     return fs.table.select("story_id", "part", "label", "term_id", "weight")

@@ -10,7 +10,7 @@ from presswork.operators import evaluation as ev
 from presswork.operators import sampling as sp
 from presswork.plans.feature_jobs import FeatureSet
 from presswork.plans.features import Corpora
-from presswork.session import work_dir
+from presswork.session import run_dir
 from presswork.sources.sinks import write_table
 
 #: Vocabulary of the single-model jobs: top 3,500 pruned terms, fixed (training) IDF for scoring.
@@ -82,7 +82,7 @@ def full_fit_svm_scoring(spark: SparkSession, folder: str, out_dir: str | None =
     score_f, score_s = fs.part("score")
     model = clf.make("svm_one_vs_one").fit(train_f, train_s, fs.n_features)
     preds = model.predict(score_f, score_s).withColumnRenamed("prediction", "section")
-    out = out_dir or work_dir(spark, "presswork", "full_fit_svm")
+    out = out_dir or run_dir(spark, "full_fit_svm", folder)
     fs.model.save(f"{out}/vocabulary")
     scored = c.inputs.story_score.select("story_id", "story").join(preds, "story_id", "left")
     return write_table(scored, f"{out}/scored")
@@ -100,7 +100,7 @@ def train_holdout_svm_report(spark: SparkSession, folder: str, out_dir: str | No
         parts.append(model.predict(f, s).join(s.select("story_id", "label"), "story_id")
                      .withColumn("part", F.lit(part)))
     labelled = parts[0].unionByName(parts[1])
-    out = out_dir or work_dir(spark, "presswork", "train_holdout_svm")
+    out = out_dir or run_dir(spark, "train_holdout_svm", folder)
     per_part = (labelled.groupBy("part").agg(F.count(F.lit(1)).alias("n"),
                                              F.sum((F.col("label") == F.col("prediction")).cast("long")).alias("correct"))
                 .withColumn("accuracy", F.col("correct") / F.col("n")))
@@ -155,6 +155,6 @@ def model_comparison(spark: SparkSession, folder: str, out_dir: str | None = Non
     c = Corpora(spark, folder)
     fs = FeatureSet(c, k=3500, min_df=3, max_df=0.5, holdout_ratio=0.0005, refit_scoring_idf=True)
     folds = sp.stratified_folds(c.labelled, 3)
-    out = out_dir or work_dir(spark, "presswork", "model_comparison")
+    out = out_dir or run_dir(spark, "model_comparison", folder)
     table, _ = evaluate_models(fs, folds, MODEL_NAMES, out)
     return write_table(table, f"{out}/comparison")

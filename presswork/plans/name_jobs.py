@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from presswork.operators import corpus as cp
 from presswork.operators import names as nm
 from presswork.operators.masking import collect_names, mask_column
-from presswork.session import work_dir
+from presswork.session import run_dir
 from presswork.sources.sinks import write_table
 from presswork.sources.tables import Inputs
 
@@ -38,7 +38,7 @@ from (select film_id, string_split(lower(director), ', ') as parts
 def gazetteer_build(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Distinct lower-case person names from cast cells and ranked actors, written as a table."""
     inp = Inputs(spark, folder)
-    out = out_dir or work_dir(spark, "presswork", "gazetteer")
+    out = out_dir or run_dir(spark, "gazetteer", folder)
     return write_table(nm.build_gazetteer(inp.film_catalog, inp.actor_ranking), out)
 
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_KEY = "spark.checkpoint.dir"
 
@@ -42,7 +43,8 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     folder, which then becomes its checkpoint directory.
     """
     sc = spark.sparkContext
-    base = sc.getCheckpointDir() or spark.conf.get(WORK_DIR_KEY, None)
+    # The setting comes first: Spark's own directory below it is a new one in each session.
+    base = spark.conf.get(WORK_DIR_KEY, None) or sc.getCheckpointDir()
     if not base:
         if not sc.master.startswith("local"):
             raise RuntimeError(
@@ -60,8 +62,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return base
 
 
-def run_dir(spark: SparkSession, job: str, folder: str) -> str:
-    """Work folder of ``job`` for one input folder (restartable state lives here)."""
-    import hashlib
-    tag = hashlib.md5(os.path.abspath(folder).encode()).hexdigest()[:12]
+def run_dir(spark: SparkSession, job: str, folder: str, *parts: str) -> str:
+    """Work folder of ``job`` for one input folder (restartable state lives here).
+
+    ``parts`` distinguish states of the same folder, such as an input's version.
+    """
+    tag = hashlib.md5("\n".join([str(folder).rstrip("/"), *parts]).encode()).hexdigest()[:12]
     return work_dir(spark, "presswork", job, tag)
+
+
+def table_version(df: DataFrame) -> str:
+    """Names, sizes and times of the files of ``df``; rewritten input has another version."""
+    spark = df.sparkSession
+    conf, path = spark.sparkContext._jsc.hadoopConfiguration(), spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = [(name, path(name)) for name in sorted(df.inputFiles())]
+    status = [(name, p.getFileSystem(conf).getFileStatus(p)) for name, p in files]
+    return "\n".join(f"{name} {s.getLen()} {s.getModificationTime()}" for name, s in status)
