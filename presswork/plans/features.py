@@ -66,7 +66,9 @@ class Corpora:
 
     @cached_property
     def labels(self) -> DataFrame:
-        return self.labelled.select("story_id", "section")
+        # Rows of one revision are copies, so the text need not be read to choose among them.
+        rows = self.inputs.story_train.select("story_id", "revision", "section")
+        return cp.latest_revisions(rows).where(cp.valid_section("section")).select("story_id", "section")
 
     def _rows(self, stories: DataFrame) -> DataFrame:
         return tk.token_rows(tk.clean_text(stories, self.names), outer=True)

@@ -139,3 +139,8 @@ def test_stratified_folds_with_small_buckets(spark):
         q, r = divmod(n, k)
         expect = [f for f in range(k) for _ in range(q + (1 if f < r else 0))]
         assert [folds[i] for i in ids] == expect
+
+
+def test_accuracy_of_no_rows_is_null(spark):
+    none = spark.createDataFrame([], "label int, prediction int")
+    assert tuple(ev.accuracy(none).first()) == (0, 0, None)
