@@ -9,12 +9,11 @@ pyspark.ml ``transform``.
 
 Settings follow the original job: C = 1 and 1.2 for the linear machines,
 1,000 entropy trees for the forests, hidden layers (150, 10) and (300)
-for the networks.  The objectives map to pyspark.ml as:
+for the networks.  The support vector machines are
+fitted by :mod:`presswork.models.margins`; other objectives map to pyspark.ml as:
 
 * multinomial logistic regression with ``regParam = 1 / (C n)`` equals
   ``0.5 |W|^2 + C sum(NLL)`` with unpenalised intercepts;
-* ``LinearSVC`` per section pair with ``regParam = 1 / (C n_pair)`` equals
-  ``0.5 |w|^2 + C sum(hinge)``;
 * ridge per section with ``LinearRegression`` on +-1 targets, the penalty
   expressed in the estimator's scaled form.
 """
@@ -26,7 +25,7 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import (GBTClassifier, LinearSVC, LogisticRegression,
+from pyspark.ml.classification import (GBTClassifier, LogisticRegression,
                                        MultilayerPerceptronClassifier, OneVsRest,
                                        RandomForestClassifier)
 from pyspark.ml.regression import LinearRegression
@@ -34,6 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presswork.models.linear import argmax_label, linear_scores
+from presswork.models.margins import fit_machines, hinge_machine, squared_hinge_machine
 from presswork.models.naive_bayes import fit_naive_bayes
 from presswork.models.vectors import assemble
 
@@ -120,30 +120,18 @@ class LogisticRegressionSections(_Linear):
 class SvmOneVsOne(_Linear):
     """A linear SVM per section pair; each pair votes; ties to the smallest section."""
 
-    def __init__(self, C: float = 1.2, max_iter: int = 100, tol: float = 1e-6):
+    def __init__(self, C: float = 1.2):
         super().__init__("svm_one_vs_one")
-        self.C, self.max_iter, self.tol = C, max_iter, tol
+        self.C = C
 
     def fit(self, feats, stories, n_features, vocabulary=None):
         self.classes = self._classes_of(stories)
-        data = assemble(feats, stories, n_features).persist()
         self.pairs = list(itertools.combinations(self.classes, 2))
-
-        def fit_pair(pair):
-            a, b = pair
-            part = data.where(F.col("label").isin(a, b)).withColumn("_y", (F.col("label") == b).cast("double"))
-            n = part.count()
-            svc = LinearSVC(featuresCol="features", labelCol="_y", regParam=1.0 / (self.C * n),
-                            standardization=False, fitIntercept=True, maxIter=self.max_iter, tol=self.tol)
-            m = svc.fit(part)
-            return list(m.coefficients.toArray()), float(m.intercept)
-        fitted = _fit_all(fit_pair, self.pairs)
-        rows, icpt = [r for r, _ in fitted], [i for _, i in fitted]
-        data.unpersist()
-        if not self.pairs:
-            rows, icpt = [[0.0] * n_features], [0.0]
-        self.coefs = _coef_table(feats.sparkSession, rows)
-        self.intercepts = icpt
+        fitted = [([0.0] * n_features, 0.0)]
+        if self.pairs:
+            fitted = fit_machines(feats, stories, n_features, [([a], [b]) for a, b in self.pairs], hinge_machine, self.C)
+        self.coefs = _coef_table(feats.sparkSession, [w for w, _ in fitted])
+        self.intercepts = [b for _, b in fitted]
         return self
 
     def predict(self, feats, stories):
@@ -163,27 +151,18 @@ class SvmOneVsOne(_Linear):
 
 
 class SvmOneVsRest(_Linear):
-    """One linear SVM per section against the others; highest decision value wins."""
+    """One squared-hinge SVM per section against the others; highest decision value wins."""
 
-    def __init__(self, C: float = 1.0, max_iter: int = 100, tol: float = 1e-5):
+    def __init__(self, C: float = 1.0):
         super().__init__("svm_one_vs_rest")
-        self.C, self.max_iter, self.tol = C, max_iter, tol
+        self.C = C
 
     def fit(self, feats, stories, n_features, vocabulary=None):
         self.classes = self._classes_of(stories)
-        data = assemble(feats, stories, n_features).persist()
-        n = data.count()
-
-        def fit_class(c):
-            part = data.withColumn("_y", (F.col("label") == c).cast("double"))
-            m = LinearSVC(featuresCol="features", labelCol="_y", regParam=1.0 / (self.C * n),
-                          standardization=False, fitIntercept=True, maxIter=self.max_iter, tol=self.tol).fit(part)
-            return list(m.coefficients.toArray()), float(m.intercept)
-        fitted = _fit_all(fit_class, self.classes)
-        rows, icpt = [r for r, _ in fitted], [i for _, i in fitted]
-        data.unpersist()
-        self.coefs = _coef_table(feats.sparkSession, rows)
-        self.intercepts = icpt
+        sides = [([o for o in self.classes if o != c], [c]) for c in self.classes]
+        fitted = fit_machines(feats, stories, n_features, sides, squared_hinge_machine, self.C)
+        self.coefs = _coef_table(feats.sparkSession, [w for w, _ in fitted])
+        self.intercepts = [b for _, b in fitted]
         return self
 
 
