@@ -37,9 +37,9 @@ def recurring(found: DataFrame) -> DataFrame:
 def spans_by_text(fragments: DataFrame, found: DataFrame) -> DataFrame:
     """``key, spans``: spans in fragments (``id, spans``), moved to their places in the texts and merged.
 
-    ``fragments`` has ``key, start, id``; equal texts repeat its rows, which count once.
+    ``fragments`` has one row ``key, start, id`` for each place of a fragment in a text.
     """
-    spans = (fragments.select("key", "start", "id").distinct().join(found, "id")
+    spans = (fragments.select("key", "start", "id").join(found, "id")
              .select("key", F.transform("spans", lambda s: F.struct(
                  (s["first"] + F.col("start")).alias("first"), (s["last"] + F.col("start")).alias("last"))).alias("spans"))
              .groupBy("key").agg(F.flatten(F.collect_list("spans")).alias("spans")))

@@ -196,7 +196,8 @@ def find_repeats(texts: DataFrame) -> DataFrame:
     parts = F.pmod(F.xxhash64("anchor"), F.lit(1 + size // (8 * BLOCK_BYTES)))
     found = (counted.groupBy(parts.alias("part"))
              .applyInArrow(sort_fragments, "id struct<a:long,b:long>, spans array<struct<first:long,last:long>>"))
-    return spans_by_text(fragments, found)
+    # Equal texts repeat the places of their fragments.
+    return spans_by_text(fragments.select("key", "start", "id").distinct(), found)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
