@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text worked on at once; a longer document is taken alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 #: Lower-cased letters, digits and all bytes beyond ASCII; 0 for bytes between words.
 WORDS = np.arange(256, dtype=np.uint8)
