@@ -4,13 +4,14 @@ Every classifier is fitted on the labelled part of a
 :class:`~presswork.plans.feature_jobs.FeatureSet` and predicts
 ``story_id, prediction`` for any part.  Linear models keep their
 coefficients as a table and score relationally (a join and a grouped sum),
-so scoring never builds vectors; tree ensembles and networks score with
-pyspark.ml ``transform``.
+so scoring never builds vectors; forests and networks are sent to the tasks,
+which score rows of weights; boosted trees use pyspark.ml ``transform``.
 
 Settings follow the original job: C = 1 and 1.2 for the linear machines,
 1,000 entropy trees for the forests, hidden layers (150, 10) and (300)
 for the networks.  The support vector machines are
-fitted by :mod:`presswork.models.margins`; other objectives map to pyspark.ml as:
+fitted by :mod:`presswork.models.margins`, forests by :mod:`presswork.models.trees`
+and networks by :mod:`presswork.models.networks`; other objectives map to pyspark.ml as:
 
 * multinomial logistic regression with ``regParam = 1 / (C n)`` equals
   ``0.5 |W|^2 + C sum(NLL)`` with unpenalised intercepts;
@@ -25,9 +26,9 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import (GBTClassifier, LogisticRegression,
-                                       MultilayerPerceptronClassifier, OneVsRest,
-                                       RandomForestClassifier)
+import numpy as np
+import pandas as pd
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, OneVsRest
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,9 @@ from pyspark.sql import functions as F
 from presswork.models.linear import argmax_label, linear_scores
 from presswork.models.margins import fit_machines, hinge_machine, squared_hinge_machine
 from presswork.models.naive_bayes import fit_naive_bayes
+from presswork.models.networks import activations, fit_network
+from presswork.models.samples import dense, fitting_stories, with_terms
+from presswork.models.trees import Tree, best_cut, grow_tree, join_trees, mean_votes, random_cut
 from presswork.models.vectors import assemble
 
 SEED = 128900
@@ -219,27 +223,83 @@ class _Transformed(Classifier):
         return out.select("story_id", back[F.col("prediction")].alias("prediction"))
 
 
-class RandomForestSections(_Transformed):
-    def __init__(self, trees: int = 1000, bootstrap: bool = True, name: str = "random_forest", seed: int = SEED):
+class _Rowwise(Classifier):
+    """Models of bounded size that predict from rows of weights; subclasses give the class probabilities."""
+
+    def _fitting_rows(self, feats, stories, n_features) -> DataFrame:
+        self.classes, self.n_features = self._classes_of(stories), n_features
+        return with_terms(fitting_stories(stories).select("story_id", "label"), feats)
+
+    def predict(self, feats, stories):
+        model = feats.sparkSession.sparkContext.broadcast(self.model)
+        classes, n_features, probabilities = np.array(self.classes), self.n_features, self.probabilities
+
+        def score(frames):
+            for frame in frames:
+                for at in range(0, len(frame), 500):
+                    rows = frame.iloc[at:at + 500]
+                    best = probabilities(model.value, dense(rows, n_features)).argmax(1)
+                    yield pd.DataFrame({"story_id": rows["story_id"], "prediction": classes[best]})
+
+        return with_terms(stories.select("story_id"), feats).mapInPandas(score, "story_id long, prediction int")
+
+
+class ForestSections(_Rowwise):
+    """Trees without a depth limit; the section with the highest mean share of the leaves wins."""
+
+    def __init__(self, name: str, cut, bootstrap: bool, trees: int = 1000, seed: int = SEED):
         super().__init__(name)
-        self.trees, self.bootstrap, self.seed = trees, bootstrap, seed
+        self.cut, self.bootstrap, self.trees, self.seed = cut, bootstrap, trees, seed
 
-    def _estimator(self, n_features, k):
-        return RandomForestClassifier(featuresCol="features", labelCol="_y", numTrees=self.trees,
-                                      impurity="entropy", featureSubsetStrategy="sqrt", maxDepth=30,
-                                      bootstrap=self.bootstrap, seed=self.seed, subsamplingRate=1.0,
-                                      maxMemoryInMB=2048, cacheNodeIds=True)
+    def fit(self, feats, stories, n_features, vocabulary=None):
+        rows = self._fitting_rows(feats, stories, n_features).toPandas().sort_values("story_id")
+        sc = feats.sparkSession.sparkContext
+        sent, classes, cut, bootstrap, seed = sc.broadcast(rows), self.classes, self.cut, self.bootstrap, self.seed
+
+        def grow(frames):
+            x = dense(sent.value, n_features)
+            y = (sent.value["label"].to_numpy()[:, None] == np.array(classes)).astype(np.float64)
+            for frame in frames:
+                for i in frame["id"]:
+                    tree = grow_tree(x, y, np.random.default_rng([seed, i]), cut, bootstrap)
+                    yield pd.DataFrame({"id": [i], **{c: [v.ravel()] for c, v in tree._asdict().items()}})
+
+        numbers = feats.sparkSession.range(0, self.trees, 1, min(self.trees, 4 * sc.defaultParallelism))
+        grown = numbers.mapInPandas(grow, "id long, feature array<int>, threshold array<double>, left array<int>, "
+                                          "right array<int>, votes array<double>").toPandas().sort_values("id")
+        self.model = join_trees([Tree(*[np.asarray(v) for v in t[:4]], np.reshape(t[4], (-1, len(classes))))
+                                 for t in grown.drop(columns="id").itertuples(index=False)])
+        return self
+
+    @staticmethod
+    def probabilities(model, x):
+        return mean_votes(*model, x)
 
 
-class MlpSections(_Transformed):
+class NetworkSections(_Rowwise):
     def __init__(self, hidden: tuple[int, ...], name: str, seed: int = SEED):
         super().__init__(name)
         self.hidden, self.seed = hidden, seed
 
-    def _estimator(self, n_features, k):
-        return MultilayerPerceptronClassifier(featuresCol="features", labelCol="_y",
-                                              layers=[n_features, *self.hidden, max(k, 2)],
-                                              maxIter=200, tol=1e-6, blockSize=200, seed=self.seed)
+    def fit(self, feats, stories, n_features, vocabulary=None):
+        rows = self._fitting_rows(feats, stories, n_features)
+        classes, hidden, seed = self.classes, self.hidden, self.seed
+
+        def fit(group: pd.DataFrame) -> pd.DataFrame:
+            group = group.sort_values("story_id")
+            y = (group["label"].to_numpy()[:, None] == np.array(classes)).astype(np.float32)
+            layers = fit_network(dense(group, n_features), y, hidden, seed)
+            return pd.DataFrame({"layer": range(len(layers)), "w": [w.ravel() for w in layers]})
+
+        # A network's steps build on each other: one task sees all fitting stories, whose number is bounded.
+        found = rows.withColumn("network", F.lit(0)).groupBy("network").applyInPandas(fit, "layer int, w array<float>")
+        found = found.toPandas().sort_values("layer")
+        self.model = [np.reshape(w, (-1, size)) for w, size in zip(found["w"], [*hidden, len(classes)])]
+        return self
+
+    @staticmethod
+    def probabilities(model, x):
+        return activations(model, x)[-1]
 
 
 class BoostedTreesSections(_Transformed):
@@ -269,13 +329,13 @@ def make(name: str) -> Classifier:
         from presswork.models.ridge_cv import RidgeCVSections
         return RidgeCVSections()
     if name == "random_forest":
-        return RandomForestSections()
+        return ForestSections("random_forest", best_cut, bootstrap=True)
     if name == "extra_trees":
-        return RandomForestSections(bootstrap=False, name="extra_trees")
+        return ForestSections("extra_trees", random_cut, bootstrap=False)
     if name == "mlp_two_layer":
-        return MlpSections((150, 10), "mlp_two_layer")
+        return NetworkSections((150, 10), "mlp_two_layer")
     if name == "mlp_one_layer":
-        return MlpSections((300,), "mlp_one_layer")
+        return NetworkSections((300,), "mlp_one_layer")
     if name == "boosted_trees":
         return BoostedTreesSections()
     if name == "quadratic_discriminant":

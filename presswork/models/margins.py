@@ -2,8 +2,8 @@
 
 ``pyspark.ml`` minimises the hinge loss by a method for smooth functions, which
 stops short of the optimum, and has no squared hinge.  Here Spark deals each
-machine its stories, and a task solves that one problem.  ``FIT_STORIES`` bounds
-the stories of a section that are used for fitting, and with them a task's memory.
+machine its stories, and a task solves that one problem.  Their number is bounded
+(:mod:`presswork.models.samples`), and with it a task's memory.
 """
 
 from __future__ import annotations
@@ -13,8 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: About as many stories of a section are used for fitting, chosen by a hash of their id; all, if it has fewer.
-FIT_STORIES = 5_000
+from presswork.models.samples import fitting_stories, with_terms
 
 
 def hinge_machine(x: np.ndarray, y: np.ndarray, c: float, gap: float = 1e-6) -> tuple[np.ndarray, float]:
@@ -75,16 +74,12 @@ def fit_machines(features: DataFrame, stories: DataFrame, n_features: int, sides
     ``features`` has ``story_id, term_id, weight`` and ``stories`` has ``story_id,
     label``; a story without features counts as a row of zeros.
     """
-    sizes = {r["label"]: r["count"] for r in stories.groupBy("label").count().collect()}
-    parts = 1 << 30
-    bound = F.create_map(*[F.lit(x) for label, n in sizes.items() for x in (label, int(parts * min(1, FIT_STORIES / n)))])
-    machines = F.create_map(*[F.lit(x) if isinstance(x, int) else F.array(*x) for label in sizes for x in (
+    labels = sorted({label for pair in sides for side in pair for label in side})
+    machines = F.create_map(*[F.lit(x) if isinstance(x, int) else F.array(*x) for label in labels for x in (
         label, [F.struct(F.lit(k).alias("machine"), F.lit(1.0 if label in after else -1.0).alias("y"))
                 for k, (before, after) in enumerate(sides) if label in before or label in after])])
-    terms = features.groupBy("story_id").agg(F.collect_list("term_id").alias("terms"), F.collect_list("weight").alias("weights"))
-    rows = (stories.where(F.pmod(F.xxhash64("story_id"), F.lit(parts)) < bound[F.col("label")])
-            .select("story_id", F.explode(machines[F.col("label")]).alias("m"))
-            .join(terms, "story_id", "left").select("story_id", "m.machine", "m.y", "terms", "weights"))
+    rows = with_terms(fitting_stories(stories).select("story_id", F.explode(machines[F.col("label")]).alias("m"))
+                      .select("story_id", "m.*"), features)
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("story_id")

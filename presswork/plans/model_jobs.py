@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,6 +119,10 @@ VOTERS = ["mlp_one_layer", "logistic_regression", "svm_one_vs_one", "ridge", "na
           "mlp_two_layer"]
 
 
+#: Model fits whose Spark jobs run side by side.
+FITS_AT_ONCE = 6
+
+
 def evaluate_models(fs: FeatureSet, folds: DataFrame, names: list[str], out: str | None = None) -> tuple[DataFrame, dict]:
     """Fit each model on the training part; holdout accuracy, report, confusion and 3-fold scores.
 
@@ -125,26 +131,31 @@ def evaluate_models(fs: FeatureSet, folds: DataFrame, names: list[str], out: str
     spark = fs.corpora.spark
     train_f, train_s = fs.part("train")
     hold_f, hold_s = fs.part("holdout")
-    train_folds = folds.join(train_s.select("story_id"), "story_id")
-    rows, fitted = [], {}
-    for name in names:
+    fold_s = train_s.join(folds.select("story_id", "fold"), "story_id").checkpoint()
+    fold_f = train_f.join(fold_s.select("story_id", "fold"), "story_id").checkpoint()
+
+    def whole(name: str) -> tuple:
         m = clf.make(name).fit(train_f, train_s, fs.n_features, fs.model.vocabulary)
-        fitted[name] = m
-        hold = m.predict(hold_f, hold_s).join(hold_s.select("story_id", "label"), "story_id")
-        acc = ev.accuracy(hold, "label", "prediction").first()
+        hold = m.predict(hold_f, hold_s).join(hold_s.select("story_id", "label"), "story_id").checkpoint()
         if out:
             write_table(ev.classification_report(hold, "label", "prediction"), f"{out}/{name}/report")
             write_table(ev.confusion_matrix(hold, "label", "prediction"), f"{out}/{name}/confusion")
-        cv = []
-        for f in range(3):
-            tr_ids = train_folds.where(F.col("fold") != f).select("story_id")
-            te = train_folds.where(F.col("fold") == f).select("story_id")
-            sub_s = train_s.join(tr_ids, "story_id")
-            mf = clf.make(name).fit(train_f.join(tr_ids, "story_id"), sub_s, fs.n_features, fs.model.vocabulary)
-            te_s = train_s.join(te, "story_id")
-            p = mf.predict(train_f.join(te, "story_id"), te_s).join(te_s.select("story_id", "label"), "story_id")
-            cv.append(ev.accuracy(p, "label", "prediction").first()["accuracy"])
-        rows.append((name, int(acc["n"]), acc["accuracy"], *[float(x) if x is not None else None for x in cv]))
+        return m, ev.accuracy(hold, "label", "prediction").first()
+
+    def without(name: str, fold: int) -> float | None:
+        rest, own = F.col("fold") != fold, F.col("fold") == fold
+        m = clf.make(name).fit(fold_f.where(rest), fold_s.where(rest), fs.n_features, fs.model.vocabulary)
+        stories = fold_s.where(own)
+        scored = m.predict(fold_f.where(own), stories).join(stories.select("story_id", "label"), "story_id")
+        return ev.accuracy(scored, "label", "prediction").first()["accuracy"]
+
+    # The fits do not depend on each other, so Spark runs the jobs of several at once.
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+        wholes = {name: pool.submit(whole, name) for name in names}
+        parts = {name: [pool.submit(without, name, fold) for fold in range(3)] for name in names}
+        fitted = {name: f.result()[0] for name, f in wholes.items()}
+        rows = [(name, int(wholes[name].result()[1]["n"]), wholes[name].result()[1]["accuracy"],
+                 *[f.result() for f in parts[name]]) for name in names]
     table = spark.createDataFrame(rows, "model string, holdout_n bigint, holdout_accuracy double, "
                                         "cv_fold_0 double, cv_fold_1 double, cv_fold_2 double")
     return table, fitted
