@@ -10,6 +10,9 @@ The fragments are sorted in blocks of limited size.  Suffixes are sorted by
 their first bytes only, and long ties are resolved by ranks computed once per block for
 the positions of a difference cover: any two suffixes have a common distance at
 which both meet a ranked position.
+
+A passage with ever different surroundings gives its anchors more different
+fragments than a block holds.  Their strings are counted one by one instead.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presswork.llm.anchors import recurring, spans_by_text, text_key
+from presswork.llm.anchors import merge_spans, recurring, spans_by_text, text_key
 from presswork.llm.tables import stored
 from presswork.llm.words import mix, powers, text_slices
 
@@ -186,16 +189,40 @@ def sort_fragments(table: pa.Table) -> pa.Table:
     return pa.table({"id": table.column("id").take(pa.array(out_rows, pa.int64())), "spans": spans})
 
 
+def crowded_anchors(fragments: DataFrame) -> DataFrame:
+    """``anchor``: those whose different fragments are too much text to be sorted at once."""
+    return (fragments.groupBy("anchor", "id").agg(F.first(F.octet_length("fragment")).alias("size"))
+            .groupBy("anchor").agg(F.sum("size").alias("size")).where(F.col("size") > BLOCK_BYTES).select("anchor"))
+
+
+def count_strings(counted: DataFrame) -> DataFrame:
+    """``id, spans`` as from ``sort_fragments``, with a row for every string instead of a sort per anchor.
+
+    Strings are told apart by their keys, as fragments are.  Equal ones are
+    counted before they are shuffled, so a string may be in any number of fragments.
+    """
+    keys = F.transform(F.sequence(F.lit(0), F.octet_length("fragment") - LENGTH),
+                       lambda at: text_key(F.substring("fragment", at + 1, F.lit(LENGTH))))
+    strings = counted.select("id", "n", F.posexplode(keys).alias("first", "string"))
+    again = strings.groupBy("string").agg(F.sum("n").alias("n")).where("n > 1").select("string")
+    span = F.struct(F.col("first").cast("long").alias("first"), (F.col("first") + LENGTH).cast("long").alias("last"))
+    spans = strings.join(again, "string").groupBy(F.col("id").alias("key")).agg(F.collect_list(span).alias("spans"))
+    return spans.mapInArrow(merge_spans, spans.schema).withColumnRenamed("key", "id")
+
+
 def find_repeats(texts: DataFrame) -> DataFrame:
     """``key, spans`` of the texts (``key, text``) that hold recurring strings."""
     wanted = recurring_anchors(texts)
     fragments = stored(cut_fragments(texts.join(wanted, "key"))
                        .withColumn("id", text_key(F.col("fragment"))))
     counted = fragments.groupBy("anchor", "id", "fragment").agg(F.count(F.lit(1)).alias("n"), F.max("twice").alias("twice"))
+    crowded = stored(crowded_anchors(fragments))
     size = fragments.agg(F.sum(F.octet_length("fragment"))).first()[0] or 0
     parts = F.pmod(F.xxhash64("anchor"), F.lit(1 + size // (8 * BLOCK_BYTES)))
-    found = (counted.groupBy(parts.alias("part"))
+    found = (counted.join(crowded, "anchor", "left_anti").groupBy(parts.alias("part"))
              .applyInArrow(sort_fragments, "id struct<a:long,b:long>, spans array<struct<first:long,last:long>>"))
+    if not crowded.isEmpty():
+        found = found.unionByName(count_strings(counted.join(crowded, "anchor", "left_semi")))
     # Equal texts repeat the places of their fragments.
     return spans_by_text(fragments.select("key", "start", "id").distinct(), found)
 
