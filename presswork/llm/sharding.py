@@ -3,13 +3,17 @@
 Documents are hashed by text into a fixed number of ordered groups, so the
 table of group sizes has a bounded length however large the corpus is.  A
 binary search finds the smallest shard capacity for which a greedy pass over
-the groups needs no more than the wanted number of shards, and the corpus is
-cut there: no contiguous partition of these groups has a smaller largest shard.
+the groups needs no more than the wanted number of shards.  A group as large as
+that, such as a text with very many copies, gets a shard of its own, and the
+search is repeated for the others.  They are cut evenly within their capacity:
+no contiguous partition of them has a smaller largest shard.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from functools import reduce
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,42 +35,62 @@ def text_group(text: Column) -> Column:
     return F.pmod(F.xxhash64(F.coalesce(text, F.lit(""))), F.lit(GROUPS)).cast("int")
 
 
+def smallest_capacity(ends: list[int], n_shards: int) -> int:
+    """Least load at which a greedy pass over the groups needs no more than ``n_shards``.
+
+    ``ends`` holds 0 and the running total of the groups' sizes.
+    """
+    def enough(capacity: int) -> bool:
+        at = 0
+        for _ in range(n_shards):
+            at = bisect_right(ends, ends[at] + capacity) - 1
+        return at == len(ends) - 1
+
+    most = max(b - a for a, b in pairwise(ends))
+    return most + bisect_left(range(most, ends[-1] + 1), True, key=enough)
+
+
+def ordered_sizes(sizes: DataFrame) -> list[tuple[int, int]]:
+    """Each group and its size, in order; never more than ``GROUPS``."""
+    return sorted(map(tuple, sizes.groupBy("group").agg(F.sum("size").cast("long")).collect()))
+
+
+def large_groups(sizes: DataFrame, n_shards: int) -> list[int]:
+    """Groups that set the capacity by themselves, for rows ``group, size``; each fills a shard alone."""
+    groups, alone = ordered_sizes(sizes), []
+    while len(groups) > 1 and len(alone) < n_shards - 1:
+        largest = max(groups, key=lambda g: g[1])
+        if smallest_capacity([0, *accumulate(g[1] for g in groups)], n_shards - len(alone)) > largest[1]:
+            break
+        groups.remove(largest)
+        alone.append(largest[0])
+    return alone
+
+
 def find_cuts(sizes: DataFrame, n_shards: int) -> list[int]:
     """First group of every shard but the first, for rows ``group, size``.
 
-    The result holds fewer cuts where fewer shards suffice at the smallest
-    capacity, and none for an empty table.
+    Each cut is as near to the mean of what is left as the smallest capacity
+    allows.  There are fewer cuts only where there are fewer groups than shards.
     """
-    totals = sizes.groupBy("group").agg(F.sum("size").cast("long").alias("size"))
-    ordered = totals.agg(F.sort_array(F.collect_list(F.struct("group", "size"))).alias("g")).checkpoint()
-
-    def shards_at(groups: Column, capacity: Column) -> Column:
-        start = F.struct(F.lit(1).alias("n"), F.lit(0).cast("long").alias("load"))
-        return F.aggregate(groups, start, lambda s, g: F.when(
-            s["load"] + g["size"] > capacity, F.struct((s["n"] + 1).alias("n"), g["size"].alias("load"))
-        ).otherwise(F.struct(s["n"].alias("n"), (s["load"] + g["size"]).alias("load"))))["n"]
-
-    # The mean load plus the largest group is always feasible, and less than either never is.
-    total = F.aggregate("g", F.lit(0).cast("long"), lambda a, g: a + g["size"])
-    bounds = (ordered.select("g", F.array_max(F.col("g")["size"]).alias("most"),
-                             F.ceil(total / n_shards).cast("long").alias("mean"))
-              .select("g", F.struct(F.greatest("most", "mean").alias("lo"),
-                                    (F.col("most") + F.col("mean")).alias("hi")).alias("range")))
-
-    def halve(r: Column, groups: Column) -> Column:
-        middle = F.floor((r["lo"] + r["hi"]) / 2).cast("long")
-        return (F.when(r["lo"] >= r["hi"], r)
-                .when(shards_at(groups, middle) <= n_shards, F.struct(r["lo"].alias("lo"), middle.alias("hi")))
-                .otherwise(F.struct((middle + 1).alias("lo"), r["hi"].alias("hi"))))
-
-    capacity = bounds.select(F.aggregate(F.sequence(F.lit(1), F.lit(62)), F.col("range"),
-                                         lambda r, _: halve(r, F.col("g")))["hi"]).first()[0]
-    nothing = F.struct(F.lit(0).cast("long").alias("load"), F.array().cast("array<int>").alias("cuts"))
-    cuts = ordered.select(F.aggregate("g", nothing, lambda s, g: F.when(
-        s["load"] + g["size"] > F.lit(capacity),
-        F.struct(g["size"].alias("load"), F.array_append(s["cuts"], g["group"]).alias("cuts"))
-    ).otherwise(F.struct((s["load"] + g["size"]).alias("load"), s["cuts"].alias("cuts"))))["cuts"].alias("cuts"))
-    return list(cuts.first()["cuts"] or [])
+    groups = ordered_sizes(sizes)
+    if not groups:
+        return []
+    ends = [0, *accumulate(g[1] for g in groups)]
+    capacity, n_shards = smallest_capacity(ends, n_shards), min(n_shards, len(groups))
+    # The earliest starts from which 0, 1, 2... shards hold all that follows.
+    starts = [len(groups)]
+    for _ in range(n_shards - 1):
+        starts.append(bisect_left(ends, ends[starts[-1]] - capacity))
+    at, cuts = 0, []
+    for after in range(n_shards - 1, 0, -1):
+        aim = ends[at] + (ends[-1] - ends[at]) / (after + 1)
+        cut = bisect_left(ends, aim)
+        cut -= aim - ends[cut - 1] < ends[cut] - aim
+        full = min(bisect_right(ends, ends[at] + capacity) - 1, len(groups) - after)
+        at = min(max(cut, at + 1, starts[after]), full)
+        cuts.append(groups[at][0])
+    return cuts
 
 
 def shard_of(group: Column, cuts: list[int]) -> Column:
@@ -74,10 +98,19 @@ def shard_of(group: Column, cuts: list[int]) -> Column:
     return reduce(lambda a, cut: a + (group >= cut).cast("int"), cuts, F.lit(0))
 
 
+def place_group(group: Column, sizes: DataFrame, n_shards: int) -> Column:
+    """Shard number of a text group, for a corpus with rows ``group, size``."""
+    totals = sizes.groupBy("group").agg(F.sum("size").alias("size")).checkpoint()
+    alone = large_groups(totals, n_shards)
+    cuts = find_cuts(totals.where(~F.col("group").isin(alone)), n_shards - len(alone))
+    return reduce(lambda other, i: F.when(group == alone[i], F.lit(i)).otherwise(other), range(len(alone)),
+                  shard_of(group, cuts) + len(alone))
+
+
 def add_shard(docs: DataFrame, n_shards: int = 16, text: str = "text", out: str = "shard") -> DataFrame:
     """``docs`` with the shard of each row; a column already named ``out`` is replaced."""
     sizes = docs.select(text_group(F.col(text)).alias("group"), text_size(F.col(text)).alias("size"))
-    return docs.withColumn(out, shard_of(text_group(F.col(text)), find_cuts(sizes, n_shards)))
+    return docs.withColumn(out, place_group(text_group(F.col(text)), sizes, n_shards))
 
 
 def assign_shards(docs: DataFrame, n_shards: int = 16) -> DataFrame:
@@ -91,6 +124,6 @@ def assign_shards(docs: DataFrame, n_shards: int = 16) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", text_size(F.col("text")).alias("size"), F.crc32(text).alias("text_crc32"),
                        text_group(F.col("text")).alias("group")).checkpoint()
-    placed = rows.withColumn("shard", shard_of(F.col("group"), find_cuts(rows, n_shards)))
+    placed = rows.withColumn("shard", place_group(F.col("group"), rows, n_shards))
     return rank_within(placed, ["shard"], "doc_id", out="slot",
                        bucket=F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(CELLS))).drop("group")
