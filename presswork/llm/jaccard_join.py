@@ -195,6 +195,13 @@ def join_similar(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that are similar to one with a smaller ``doc_id``."""
-    gone = stored(join_similar(docs).where("class_id < doc_id").select(F.col("doc_id").alias("_gone")).distinct())
-    return docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+    """``docs`` with one row of each class of similar ones: that with the smallest ``doc_id``.
+
+    Rows are told apart by a number of their own, since a ``doc_id`` may be
+    repeated or null.  A null one is kept only where no other row has an id.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    order = F.struct(F.isnull("doc_id").alias("unnamed"), F.col("doc_id").alias("id"), F.col("_row").alias("row"))
+    gone = stored(join_similar(rows.select(order.alias("doc_id"), "text")).where("class_id < doc_id")
+                  .select(F.col("doc_id.row").alias("_row")))
+    return rows.join(gone, "_row", "left_anti").select(docs.columns)
