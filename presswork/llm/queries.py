@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presswork.llm import (decontaminate, jaccard_join, mixing, passages, quality, secret_scan, sharding, suffix_dedup,
-                           token_counts)
+from presswork.llm import (decontaminate, jaccard_join, mixing, neighbours, passages, quality, secret_scan, sharding,
+                           suffix_dedup, token_counts)
 from presswork.llm.tables import read_table
 
 
@@ -79,3 +79,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     placed = sharding.assign_shards(read_table(spark, folder, "documents"))
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                          F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth one."""
+    return neighbours.find_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
