@@ -23,6 +23,7 @@ WORDS[[*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]
 #: All bytes but ASCII white space.
 PRINTED = np.arange(256, dtype=np.uint8)
 PRINTED[[0x20, *range(0x09, 0x0E)]] = 0
+PRINTED[0x00] = 0x20  # a NUL is part of a word; no other byte has this value
 
 _BASE = 0x9E3779B97F4A7C15
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
