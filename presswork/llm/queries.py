@@ -66,12 +66,15 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics, posterior quality and verdict of every document."""
-    return quality.judge_quality(read_table(spark, folder, "documents"))
+    judged = quality.judge_quality(read_table(spark, folder, "documents"))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, *[c for c in judged.columns if c not in first])
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of one and a half times the corpus takes from every document."""
-    return mixing.mix_documents(read_table(spark, folder, "documents"))
+    mixed = mixing.mix_documents(read_table(spark, folder, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies")
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
