@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presswork.llm.components import connected_components
-from presswork.llm.tables import stored
+from presswork.llm.tables import numbered, stored
 from presswork.llm.words import mix, shingles, split_words, text_slices
 
 BANDS, ROWS = 24, 5
@@ -200,8 +200,8 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     Rows are told apart by a number of their own, since a ``doc_id`` may be
     repeated or null.  A null one is kept only where no other row has an id.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
-    order = F.struct(F.isnull("doc_id").alias("unnamed"), F.col("doc_id").alias("id"), F.col("_row").alias("row"))
-    gone = stored(join_similar(rows.select(order.alias("doc_id"), "text")).where("class_id < doc_id")
-                  .select(F.col("doc_id.row").alias("_row")))
-    return rows.join(gone, "_row", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    order = F.struct(F.isnull("row.doc_id").alias("unnamed"), F.col("row.doc_id").alias("id"), "number")
+    gone = stored(join_similar(rows.select(order.alias("doc_id"), "row.text")).where("class_id < doc_id")
+                  .select("doc_id.number"))
+    return rows.join(gone, "number", "left_anti").select("row.*")

@@ -10,12 +10,12 @@ the demand that it pass every rule.
 from __future__ import annotations
 
 from functools import reduce
-from math import log
+from math import exp, log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presswork.llm.tables import stored
+from presswork.llm.tables import numbered, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 VOTES = GOOD, BAD, ABSTAIN = 1, -1, 0
@@ -94,27 +94,26 @@ def rule_votes() -> dict[str, Column]:
 def fit_votes(votes: DataFrame, rules: list[str], prior: float = 0.85, steps: int = 40, smooth: float = 1.0):
     """Estimate ``(log prior odds, {rule: {vote: log likelihood ratio}})`` of good against bad.
 
-    The votes are first counted by pattern: at most ``3 ** len(rules)`` rows
-    whatever the corpus size, over which each step is one aggregate.  The
-    first guess is that a bad vote is a strong sign and a good one a weak sign,
-    since most bad documents are bad in one way only.
+    The votes are first counted by pattern.  There are at most ``3 ** len(rules)``
+    patterns whatever the corpus size, so the steps run over these counts alone.
+    The first guess is that a bad vote is a strong sign and a good one a weak
+    sign, since most bad documents are bad in one way only.
     """
-    patterns = votes.groupBy(*rules).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    patterns = [(r["n"], [r[c] for c in rules]) for r in votes.groupBy(*rules).agg(F.count(F.lit(1)).alias("n")).collect()]
     odds, weights = log(prior / (1 - prior)), {r: {GOOD: log(1.2), BAD: -log(5), ABSTAIN: 0.0} for r in rules}
-    for _ in range(steps):
-        good = F.col("n") * posterior(odds, weights)
-        bad = F.col("n") - good
-        sums = patterns.agg(F.sum(good), F.sum(bad), *[F.sum(F.when(F.col(r) == v, x)) for r in rules
-                                                       for v in VOTES for x in (good, bad)]).first()
-        if sums[0] is None:
-            break
-        before, (n_good, n_bad) = odds, sums[:2]
-        odds, cells = log((n_good + smooth) / (n_bad + smooth)), iter(sums[2:])
+    for _ in range(steps if patterns else 0):
+        sums = {(r, v): [0.0, 0.0] for r in rules for v in VOTES}
+        n_good = n_bad = 0.0
+        for n, pattern in patterns:
+            good = n / (1 + exp(-sum((weights[r][v] for r, v in zip(rules, pattern)), odds)))
+            n_good, n_bad = n_good + good, n_bad + n - good
+            for cell in zip(rules, pattern):
+                sums[cell][0] += good
+                sums[cell][1] += n - good
+        before, odds = odds, log((n_good + smooth) / (n_bad + smooth))
         for r in rules:
-            ratio = {}
-            for v in VOTES:
-                g, b = next(cells) or 0.0, next(cells) or 0.0
-                ratio[v] = log((g + smooth) / (n_good + 3 * smooth)) - log((b + smooth) / (n_bad + 3 * smooth))
+            ratio = {v: log((sums[r, v][0] + smooth) / (n_good + 3 * smooth)) - log((sums[r, v][1] + smooth) / (n_bad + 3 * smooth))
+                     for v in VOTES}
             # No rule is held to be worse than guessing, and an abstention says nothing.
             weights[r] = {GOOD: max(0.0, ratio[GOOD]), BAD: min(0.0, ratio[BAD]), ABSTAIN: 0.0}
         if abs(odds - before) < 1e-4:
@@ -148,7 +147,9 @@ def judge_quality(docs: DataFrame, least: float = 0.5) -> DataFrame:
 def keep_good(docs: DataFrame, least: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that :func:`judge_quality` keeps, unchanged.
 
-    Rows that share a ``doc_id`` stay if all of them would be kept.
+    Each row is judged by itself, also where a ``doc_id`` is null or repeated.
     """
-    judged = judge_quality(docs, least).where("not kept").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(stored(judged), F.col("doc_id").eqNullSafe(F.col("_gone")), "left_anti")
+    rows = numbered(docs)
+    judged = judge_quality(rows.select(F.col("number").alias("doc_id"), "row.text"), least)
+    gone = stored(judged.where("not kept").select(F.col("doc_id").alias("number")))
+    return rows.join(gone, "number", "left_anti").select("row.*")
