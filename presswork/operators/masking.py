@@ -10,7 +10,9 @@ The name list is compiled into one regular expression shaped like a trie
 continue, and longer continuations are tried before stopping, so the
 regex engine's leftmost-first rule yields leftmost-longest matches in a
 single pass.  The pattern is a literal of the plan and the replacement a
-narrow projection, so masking needs no join and no shuffle.
+narrow projection, so masking needs no join and no shuffle.  A list too
+large for a pattern is searched by a join instead, with the same result
+(:mod:`presswork.operators.name_search`).
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from presswork.operators.name_search import replace_names
+
 #: The marker word that replaces a person name.
 MARKER = "bollywood"
 #: Size bound of a name list compiled into the plan (names, characters).
@@ -68,20 +72,14 @@ def trie_pattern(names: list[str]) -> str | None:
     return emit(root)
 
 
-def collect_names(gazetteer: DataFrame, column: str = "name") -> list[str]:
-    """Bring a size-checked name list to the driver for compilation.
+def collect_names(gazetteer: DataFrame, column: str = "name") -> list[str] | None:
+    """Bring a name list to the driver for compilation; None if it is too large for a pattern.
 
-    One job: at most ``MAX_NAMES + 1`` names are fetched, so an oversized
-    list is refused without ever being collected whole.
+    One job: at most ``MAX_NAMES + 1`` names are fetched.
     """
     rows = gazetteer.select(column).where(F.col(column).isNotNull()).limit(MAX_NAMES + 1).collect()
     names = [r[0] for r in rows]
-    chars = sum(len(x) for x in names)
-    if len(names) > MAX_NAMES or chars > MAX_NAME_CHARS:
-        raise ValueError(
-            f"name list of more than {MAX_NAMES} names or {MAX_NAME_CHARS} characters exceeds the "
-            "compiled-pattern bound; split the corpus by name source instead")
-    return names
+    return names if len(names) <= MAX_NAMES and sum(map(len, names)) <= MAX_NAME_CHARS else None
 
 
 def mask_column(text: Column, names: list[str], marker: str = MARKER) -> Column:
@@ -94,8 +92,16 @@ def mask_column(text: Column, names: list[str], marker: str = MARKER) -> Column:
     return F.regexp_replace(lowered, pattern, repl)
 
 
-def mask_stories(stories: DataFrame, gazetteer: DataFrame, text_col: str = "story",
-                 out_col: str = "masked", marker: str = MARKER) -> DataFrame:
-    """Add ``out_col``: the masked, lower-cased text of each story."""
-    names = collect_names(gazetteer)
-    return stories.withColumn(out_col, mask_column(F.col(text_col), names, marker))
+class NameMask:
+    """Masks the names of a gazetteer, which may be of any size, in the text of stories."""
+
+    def __init__(self, gazetteer: DataFrame, marker: str = MARKER):
+        self.gazetteer, self.marker = gazetteer, marker
+        self.names = collect_names(gazetteer)
+
+    def apply(self, stories: DataFrame, text_col: str = "story", key: str = "story_id") -> DataFrame:
+        """``stories`` with lower-cased, masked text; ``key`` must tell them apart."""
+        if self.names is not None:
+            return stories.withColumn(text_col, mask_column(F.col(text_col), self.names, self.marker))
+        lowered = stories.withColumn(text_col, F.lower(F.coalesce(F.col(text_col), F.lit(""))))
+        return replace_names(lowered, self.gazetteer, self.marker, text_col, key)

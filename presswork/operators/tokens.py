@@ -23,16 +23,15 @@ from presswork.functions import text as tx
 from presswork.functions.lemma import lemmatize
 from presswork.functions.porter import porter_stem
 from presswork.operators.lexicon import Lexicons
-from presswork.operators.masking import mask_column
+from presswork.operators.masking import NameMask
 
 
-def clean_text(stories: DataFrame, names: list[str] | None, text_col: str = "story",
+def clean_text(stories: DataFrame, mask: NameMask | None, text_col: str = "story",
                keep: tuple[str, ...] = ("story_id",), out: str = "text") -> DataFrame:
-    """Masked (lower-cased) and normalised text; ``names=None`` skips masking."""
-    t = F.coalesce(F.col(text_col), F.lit(""))
-    if names is not None:
-        t = mask_column(t, names)
-    return stories.select(*keep, tx.normalize_text(t).alias(out))
+    """Masked (lower-cased) and normalised text; ``mask=None`` skips masking."""
+    if mask is not None:
+        stories = mask.apply(stories.select(*keep, text_col), text_col, keep[0])
+    return stories.select(*keep, tx.normalize_text(F.coalesce(F.col(text_col), F.lit(""))).alias(out))
 
 
 def token_rows(texts: DataFrame, text_col: str = "text", keep: tuple[str, ...] = ("story_id",),
@@ -76,13 +75,13 @@ def docs_from_rows(rows: DataFrame, dictionary: DataFrame, keep: tuple[str, ...]
             .select(*keep, F.array_join(F.transform("_items", lambda x: x["stem"]), " ").alias("doc")))
 
 
-def preprocess(stories: DataFrame, names: list[str] | None, lex: Lexicons, text_col: str = "story",
+def preprocess(stories: DataFrame, mask: NameMask | None, lex: Lexicons, text_col: str = "story",
                keep: tuple[str, ...] = ("story_id",), dictionary: DataFrame | None = None) -> DataFrame:
     """``keep..., doc``: one cleaned document per story, empty docs included.
 
     Pass a precomputed ``dictionary`` to share it between corpora.
     """
-    rows = token_rows(clean_text(stories, names, text_col, keep), keep=keep, outer=True)
+    rows = token_rows(clean_text(stories, mask, text_col, keep), keep=keep, outer=True)
     if dictionary is None:
         dictionary = token_dictionary(rows, lex)
     return docs_from_rows(rows, dictionary, keep)

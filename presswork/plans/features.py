@@ -16,7 +16,7 @@ from presswork.operators import corpus as cp
 from presswork.operators import names as nm
 from presswork.operators import tokens as tk
 from presswork.operators.lexicon import Lexicons, load_lexicons
-from presswork.operators.masking import collect_names
+from presswork.operators.masking import NameMask
 from presswork.operators.terms import TfidfModel, fit_tfidf
 from presswork.session import ensure_checkpoint_dir
 from presswork.sources.tables import Inputs
@@ -52,8 +52,8 @@ class Corpora:
         return nm.build_gazetteer(self.inputs.film_catalog, self.inputs.actor_ranking)
 
     @cached_property
-    def names(self) -> list[str]:
-        return collect_names(self.gazetteer)
+    def mask(self) -> NameMask:
+        return NameMask(self.gazetteer)
 
     @cached_property
     def labelled(self) -> DataFrame:
@@ -71,7 +71,7 @@ class Corpora:
         return cp.latest_revisions(rows).where(cp.valid_section("section")).select("story_id", "section")
 
     def _rows(self, stories: DataFrame) -> DataFrame:
-        return tk.token_rows(tk.clean_text(stories, self.names), outer=True)
+        return tk.token_rows(tk.clean_text(stories, self.mask), outer=True)
 
     @cached_property
     def dictionary(self) -> DataFrame:

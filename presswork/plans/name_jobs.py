@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from presswork.operators import corpus as cp
 from presswork.operators import names as nm
-from presswork.operators.masking import collect_names, mask_column
+from presswork.operators.masking import NameMask
+from presswork.operators.name_search import find_names
 from presswork.session import run_dir
 from presswork.sources.sinks import write_table
 from presswork.sources.tables import Inputs
@@ -62,11 +63,32 @@ def name_token_lexicon(spark: SparkSession, folder: str) -> DataFrame:
     return nm.name_token_lexicon(Inputs(spark, folder).given_names)
 
 
+def _all_stories(inp: Inputs) -> DataFrame:
+    """``story_id, story, section, corpus`` of both corpora; scoring stories have no section."""
+    train = cp.labelled_corpus(inp.story_train).select("story_id", "story", "section", F.lit("train").alias("corpus"))
+    score = cp.score_corpus(inp.story_score).select("story_id", "story", F.lit("score").alias("corpus"))
+    return train.unionByName(score, allowMissingColumns=True)
+
+
 def masked_stories(spark: SparkSession, folder: str) -> DataFrame:
     """``story_id, corpus, masked``: lower-cased stories with person names replaced by the marker."""
     inp = Inputs(spark, folder)
-    names = collect_names(nm.build_gazetteer(inp.film_catalog, inp.actor_ranking))
-    train = cp.labelled_corpus(inp.story_train).select("story_id", "story", F.lit("train").alias("corpus"))
-    score = cp.score_corpus(inp.story_score).select("story_id", "story", F.lit("score").alias("corpus"))
-    both = train.unionByName(score)
-    return both.select("story_id", "corpus", mask_column(F.col("story"), names).alias("masked"))
+    mask = NameMask(nm.build_gazetteer(inp.film_catalog, inp.actor_ranking))
+    return mask.apply(_all_stories(inp).select("story_id", "corpus", F.col("story").alias("masked")), "masked")
+
+
+def name_mentions_by_section(spark: SparkSession, folder: str) -> DataFrame:
+    """How often masking replaces each name in each section, to judge the name list.
+
+    Scoring stories count as section -1.  ``inside_words`` are mentions with a
+    letter or digit next to them, such as a short name within a longer word.
+    """
+    inp = Inputs(spark, folder)
+    stories = _all_stories(inp).withColumn("story", F.lower("story")).withColumn("section", F.coalesce("section", F.lit(-1)))
+    found = find_names(stories, nm.build_gazetteer(inp.film_catalog, inp.actor_ranking))
+    inside = F.count_if(F.rlike("x.around", F.lit(r"[\p{L}\p{Nd}]")))
+    # First by story, so that stories can be counted without telling them apart again.
+    per_story = (found.select("story_id", F.explode("found").alias("x")).groupBy("story_id", "x.name")
+                 .agg(F.count(F.lit(1)).alias("n"), inside.alias("inside")))
+    return (per_story.join(stories.select("story_id", "section"), "story_id").groupBy("name", "section")
+            .agg(F.sum("n").alias("mentions"), F.count(F.lit(1)).alias("stories"), F.sum("inside").alias("inside_words")))
