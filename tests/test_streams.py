@@ -1,8 +1,13 @@
 """Jobs that keep state: inputs stored as folders, restarts, and separate inputs."""
 
+import os
+import shutil
+from pathlib import Path
+
 import pytest
 
 from presswork.operators.terms import term_counts, term_statistics
+from presswork.plans import ensemble_jobs
 from presswork.plans.corpus_jobs import story_revision_upsert
 from presswork.streaming import jobs
 
@@ -40,3 +45,46 @@ def test_upsert_keeps_inputs_apart(spark, parted, small_folder):
     for folder in (parted, small_folder, parted):
         rows = spark.read.parquet(f"{folder}/story_train.parquet")
         assert story_revision_upsert(spark, folder).count() == rows.select("story_id").distinct().count()
+
+
+def _rewrite(spark, folder, table, rows):
+    """Replace the part files of a table by others with the same names."""
+    old = sorted(Path(f"{folder}/{table}.parquet").glob("part-*"))
+    rows.repartition(len(old)).write.parquet(f"{folder}/new-{table}")
+    for name, new in zip(old, sorted(Path(f"{folder}/new-{table}").glob("part-*"))):
+        name.write_bytes(new.read_bytes())
+        name.with_name(f".{name.name}.crc").write_bytes(new.with_name(f".{new.name}.crc").read_bytes())
+    spark.catalog.refreshByPath(f"{folder}/{table}.parquet")
+
+
+JOBS = [(jobs.stream_story_upsert, "story_train"), (jobs.stream_story_validation, "story_train"), (jobs.stream_story_preprocess, "story_score"),
+        (jobs.stream_term_statistics, "story_score"), (jobs.stream_section_scoring, "story_score")]
+
+
+@pytest.mark.parametrize("job, table", JOBS, ids=lambda x: getattr(x, "__name__", x))
+def test_streams_go_on_with_added_files_and_start_afresh_with_changed_ones(spark, parted, tmp_path, job, table):
+    folder, out = f"{tmp_path}/in", str(tmp_path / "out")
+    shutil.copytree(parted, folder)
+    rows = spark.read.parquet(f"{parted}/{table}.parquet").where("length(story) > 20").orderBy("story_id").limit(40).persist()
+    first = rows.where("story_id % 8 = 0")
+    _rewrite(spark, folder, table, first)
+    one = job(spark, folder, out)
+    assert one.count() and (table == "story_train" or "story_id" not in one.columns or one.count() == first.count())
+    rows.where("story_id % 8 <> 0").coalesce(1).write.mode("append").parquet(f"{folder}/{table}.parquet")
+    states = lambda: sorted(Path(out).glob("*/state-*"))
+    before, added = states(), {tuple(r) for r in job(spark, folder, out).collect()}
+    assert states() == before and added == {tuple(r) for r in job(spark, folder, f"{out}-fresh").collect()}
+    for file in sorted(Path(f"{folder}/{table}.parquet").glob("part-*"))[:1]:
+        os.utime(file, (1, 1))
+    assert {tuple(r) for r in job(spark, folder, out).collect()} == added and len(states()) == len(before) + 1
+
+
+def test_grid_search_tries_changed_stories_again(spark, parted, tmp_path):
+    folder, settings = f"{tmp_path}/in", {"sizes": (150,), "min_dfs": (3,), "max_dfs": (0.5,)}
+    shutil.copytree(parted, folder)
+    out = str(tmp_path / "out")
+    first = ensemble_jobs.vocabulary_grid_search(spark, folder, out, **settings).collect()
+    _rewrite(spark, folder, "story_train", spark.read.parquet(f"{parted}/story_train.parquet").where("section in (0, 1)"))
+    again = ensemble_jobs.vocabulary_grid_search(spark, folder, out, **settings).collect()
+    assert len(first) == len(again) == 1 and first != again
+    assert again == ensemble_jobs.vocabulary_grid_search(spark, folder, out, **settings).collect()
