@@ -49,7 +49,7 @@ def _rx(w: Column, pattern: str) -> Column:
 
 def _suffix_rule(w: Column, table: list[tuple[str, str]], condition: str) -> Column:
     """Longest matching suffix of ``table``; replaced when the stem meets ``condition``."""
-    pattern = "^(.+?)(" + "|".join(s for s, _ in table) + ")$"
+    pattern = "^(.*?)(" + "|".join(s for s, _ in table) + ")$"
     repl = F.create_map(*[F.lit(x) for pair in table for x in pair])
 
     def apply(word: Column) -> Column:
@@ -62,8 +62,8 @@ def _suffix_rule(w: Column, table: list[tuple[str, str]], condition: str) -> Col
 
 
 def _step1a(w: Column) -> Column:
-    return (F.when(w.rlike("^(.+?)(ss|i)es$"), F.regexp_replace(w, "^(.+?)(ss|i)es$", "$1$2"))
-            .when(w.rlike("^(.+?)([^s])s$"), F.regexp_replace(w, "^(.+?)([^s])s$", "$1$2"))
+    return (F.when(w.rlike("^(.*?)(ss|i)es$"), F.regexp_replace(w, "^(.*?)(ss|i)es$", "$1$2"))
+            .when(w.rlike("^(.*?)([^s])s$"), F.regexp_replace(w, "^(.*?)([^s])s$", "$1$2"))
             .otherwise(w))
 
 
@@ -79,8 +79,8 @@ def _drop_last(s: Column) -> Column:
 
 
 def _step1b(w: Column) -> Column:
-    eed = "^(.+?)eed$"
-    ed_ing = "^(.+?)(ed|ing)$"
+    eed = "^(.*?)eed$"
+    ed_ing = "^(.*?)(ed|ing)$"
 
     def on_ed(stem: Column) -> Column:
         return F.when(stem.rlike(HAS_VOWEL), let(stem, _step1b_tidy)).otherwise(w)
@@ -92,14 +92,14 @@ def _step1b(w: Column) -> Column:
 
 
 def _step1c(w: Column) -> Column:
-    pat = "^(.+?)y$"
+    pat = "^(.*?)y$"
     return F.when(w.rlike(pat) & F.regexp_extract(w, pat, 1).rlike(HAS_VOWEL),
                   F.regexp_replace(w, "y$", "i")).otherwise(w)
 
 
 def _step4(w: Column) -> Column:
-    pat = "^(.+?)(" + "|".join(STEP4) + ")$"
-    ion = "^(.+?)(s|t)(ion)$"
+    pat = "^(.*?)(" + "|".join(STEP4) + ")$"
+    ion = "^(.*?)(s|t)(ion)$"
     return (F.when(w.rlike(pat),
                    let(F.regexp_extract(w, pat, 1),
                        lambda stem: F.when(stem.rlike(M_GT_1), stem).otherwise(w)))
@@ -110,7 +110,7 @@ def _step4(w: Column) -> Column:
 
 
 def _step5a(w: Column) -> Column:
-    pat = "^(.+?)e$"
+    pat = "^(.*?)e$"
 
     def on_stem(stem: Column) -> Column:
         keep_e = ~(stem.rlike(M_GT_1) | (stem.rlike(M_EQ_1) & ~stem.rlike(ENDS_CVC)))

@@ -66,13 +66,13 @@ def tfidf_scoring_refit_idf(spark: SparkSession, folder: str) -> DataFrame:
 def holdout_split(spark: SparkSession, folder: str, ratio: float = 0.25, seed: int = sp.SEED) -> DataFrame:
     """``story_id, split``: exactly ceil(ratio N) seeded holdout stories."""
     c = Corpora(spark, folder)
-    return sp.exact_holdout(c.labelled, ratio, seed)
+    return sp.exact_holdout(c.labels, ratio, seed)
 
 
 def stratified_folds(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """``story_id, section, fold``: k unshuffled stratified folds."""
     c = Corpora(spark, folder)
-    return sp.stratified_folds(c.labelled, k)
+    return sp.stratified_folds(c.labels, k)
 
 
 def approx_term_doc_frequency(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,8 +116,8 @@ class FeatureSet:
         c = corpora
         self.corpora = c
         self.model = c.fit_tfidf(k, min_df, max_df)
-        split = sp.exact_holdout(c.labelled, holdout_ratio, seed, n=c.n_train) if holdout_ratio > 0 else \
-            c.labelled.select("story_id", F.lit("train").alias("split"))
+        split = sp.exact_holdout(c.labels, holdout_ratio, seed, n=c.n_train) if holdout_ratio > 0 else \
+            c.labels.select("story_id", F.lit("train").alias("split"))
         labelled = c.labels.join(split, "story_id").select("story_id", F.col("split").alias("part"),
                                                             F.col("section").alias("label"))
         scoring = c.score_docs.select("story_id", F.lit("score").alias("part"), F.lit(None).cast("int").alias("label"))

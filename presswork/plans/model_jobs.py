@@ -165,7 +165,7 @@ def model_comparison(spark: SparkSession, folder: str, out_dir: str | None = Non
     """Ten classifiers on one shared feature set: holdout accuracy and three-fold accuracies."""
     c = Corpora(spark, folder)
     fs = FeatureSet(c, k=3500, min_df=3, max_df=0.5, holdout_ratio=0.0005, refit_scoring_idf=True)
-    folds = sp.stratified_folds(c.labelled, 3)
+    folds = sp.stratified_folds(c.labels, 3)
     out = out_dir or run_dir(spark, "model_comparison", folder)
     table, _ = evaluate_models(fs, folds, MODEL_NAMES, out)
     return write_table(table, f"{out}/comparison")

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from presswork.plans import corpus_jobs, name_jobs
+from presswork.plans import corpus_jobs, name_jobs, review_jobs
 
 CASES = [
     (corpus_jobs.story_ingest_validation, corpus_jobs.LABELLED_CORPUS_SQL),
@@ -14,6 +14,7 @@ CASES = [
     (name_jobs.director_ranking_names, name_jobs.DIRECTOR_RANKING_NAMES_SQL),
     (name_jobs.film_title_names, name_jobs.FILM_TITLE_NAMES_SQL),
     (name_jobs.director_name_list, name_jobs.DIRECTOR_NAME_LIST_SQL),
+    (review_jobs.outlet_skew_report, review_jobs.OUTLET_SKEW_SQL),
 ]
 
 

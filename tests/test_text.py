@@ -48,8 +48,7 @@ def test_fallback_tag(spark):
 
 
 # Word pairs from Porter's paper (and its step examples); both sides are standard.
-PORTER_CASES = [
-    ("caresses", "caress"), ("ponies", "poni"), ("caress", "caress"), ("cats", "cat"),
+PORTER_CASES = [("ies", "i"), ("eed", "eed"), ("ization", "izat"), ("caresses", "caress"), ("ponies", "poni"), ("caress", "caress"), ("cats", "cat"),
     ("feed", "feed"), ("agreed", "agre"), ("plastered", "plaster"), ("bled", "bled"),
     ("motoring", "motor"), ("sing", "sing"), ("conflated", "conflat"), ("troubled", "troubl"),
     ("sized", "size"), ("hopping", "hop"), ("tanned", "tan"), ("falling", "fall"),
