@@ -15,7 +15,8 @@ from math import exp, log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presswork.llm.tables import numbered, stored
+from presswork.llm.anchors import text_key
+from presswork.llm.tables import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 VOTES = GOOD, BAD, ABSTAIN = 1, -1, 0
@@ -147,9 +148,9 @@ def judge_quality(docs: DataFrame, least: float = 0.5) -> DataFrame:
 def keep_good(docs: DataFrame, least: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that :func:`judge_quality` keeps, unchanged.
 
-    Each row is judged by itself, also where a ``doc_id`` is null or repeated.
+    Equal texts are judged alike and nothing else counts, so rows are told
+    apart by their text, also where a ``doc_id`` is null or repeated.
     """
-    rows = numbered(docs)
-    judged = judge_quality(rows.select(F.col("number").alias("doc_id"), "row.text"), least)
-    gone = stored(judged.where("not kept").select(F.col("doc_id").alias("number")))
-    return rows.join(gone, "number", "left_anti").select("row.*")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), text_key(F.col("text")).alias("key"))
+    gone = judge_quality(rows.select(F.col("key").alias("doc_id"), "row.text"), least).where("not kept")
+    return rows.join(stored(gone.select(F.col("doc_id").alias("key")).distinct()), "key", "left_anti").select("row.*")

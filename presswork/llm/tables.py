@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,19 +29,3 @@ def stored(df: DataFrame) -> DataFrame:
 def numbered(df: DataFrame) -> DataFrame:
     """Stored rows of ``df`` as ``number, row``: a number of its own for each, and all its columns."""
     return stored(df.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")))
-
-
-@contextmanager
-def shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """Within it, what a query has shuffled is deleted once the query has ended.
-
-    Steps whose results are stored need no earlier shuffles, which otherwise
-    fill the disks until the session's driver happens to collect its garbage.
-    """
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting, "false")
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
