@@ -8,7 +8,7 @@ from presswork.sources.deliveries import import_deliveries, write_deliveries
 from presswork.sources.tables import STORY_TRAIN
 
 TEXTS = [None, "", "  padded \t", "a,b", '"', '""', "\\", '\\"', 'ends with \\', "x\r\ny", "x\ry\n", "\n", "é\U0001f600 ", "#c", "\\N", "null",
-         'a"b,c\n"d"', "NUL \0", "﻿x", "\r\n", '\\\\"",', "'", "long " * 30_000]
+         'a"b,c\n"d"', "NUL \0", "\ufeffx", "\r\n", '\\\\"",', "'", "long " * 30_000]
 
 
 def test_stories_survive_a_round_trip_and_damaged_records_are_kept(spark, tmp_path):
