@@ -4,14 +4,14 @@ Every classifier is fitted on the labelled part of a
 :class:`~presswork.plans.feature_jobs.FeatureSet` and predicts
 ``story_id, prediction`` for any part.  Linear models keep their
 coefficients as a table and score relationally (a join and a grouped sum),
-so scoring never builds vectors; forests and networks are sent to the tasks,
-which score rows of weights; boosted trees use pyspark.ml ``transform``.
+so scoring never builds vectors; forests, boosted trees and networks are sent to
+the tasks, which score rows of weights.
 
 Settings follow the original job: C = 1 and 1.2 for the linear machines,
 1,000 entropy trees for the forests, hidden layers (150, 10) and (300)
 for the networks.  The support vector machines are
-fitted by :mod:`presswork.models.margins`, forests by :mod:`presswork.models.trees`
-and networks by :mod:`presswork.models.networks`; other objectives map to pyspark.ml as:
+fitted by :mod:`presswork.models.margins`, forests by :mod:`presswork.models.trees`,
+boosted trees by :mod:`presswork.models.boosting` and networks by :mod:`presswork.models.networks`; other objectives map to pyspark.ml as:
 
 * multinomial logistic regression with ``regParam = 1 / (C n)`` equals
   ``0.5 |W|^2 + C sum(NLL)`` with unpenalised intercepts;
@@ -28,11 +28,12 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, OneVsRest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from presswork.models.boosting import bins_of, boost, boosted_scores
 from presswork.models.linear import argmax_label, linear_scores
 from presswork.models.margins import fit_machines, hinge_machine, squared_hinge_machine
 from presswork.models.naive_bayes import fit_naive_bayes
@@ -202,27 +203,6 @@ class RidgeSections(_Linear):
         return self
 
 
-class _Transformed(Classifier):
-    """Models that predict with pyspark.ml ``transform`` on assembled vectors."""
-
-    def _estimator(self, n_features: int, k: int):
-        raise NotImplementedError
-
-    def fit(self, feats, stories, n_features, vocabulary=None):
-        self.classes = self._classes_of(stories)
-        self.n_features = n_features
-        data = self._index(assemble(feats, stories, n_features)).persist()
-        self.model = self._estimator(n_features, len(self.classes)).fit(data)
-        data.unpersist()
-        return self
-
-    def predict(self, feats, stories):
-        data = assemble(feats, stories, self.n_features, label=None)
-        out = self.model.transform(data)
-        back = F.create_map(*[x for i, c in enumerate(self.classes) for x in (F.lit(float(i)), F.lit(c))])
-        return out.select("story_id", back[F.col("prediction")].alias("prediction"))
-
-
 class _Rowwise(Classifier):
     """Models of bounded size that predict from rows of weights; subclasses give the class probabilities."""
 
@@ -302,15 +282,21 @@ class NetworkSections(_Rowwise):
         return activations(model, x)[-1]
 
 
-class BoostedTreesSections(_Transformed):
-    def __init__(self, rounds: int = 100, depth: int = 3, rate: float = 0.1, seed: int = 42):
+class BoostedTreesSections(_Rowwise):
+    """A tree per section and round, all fitted to one softmax; the highest summed score wins."""
+
+    def __init__(self, rounds: int = 100, depth: int = 3, rate: float = 0.1):
         super().__init__("boosted_trees")
-        self.rounds, self.depth, self.rate, self.seed = rounds, depth, rate, seed
+        self.rounds, self.depth, self.rate = rounds, depth, rate
+
+    def fit(self, feats, stories, n_features, vocabulary=None):
+        rows = self._fitting_rows(feats, stories, n_features)
+        self.model = boost(rows, self.classes, n_features, self.rounds, self.depth, self.rate)
+        return self
 
-    def _estimator(self, n_features, k):
-        gbt = GBTClassifier(featuresCol="features", labelCol="_y", maxIter=self.rounds, maxDepth=self.depth,
-                            stepSize=self.rate, seed=self.seed)
-        return OneVsRest(classifier=gbt, featuresCol="features", labelCol="_y")
+    @staticmethod
+    def probabilities(model, x):
+        return boosted_scores(model, bins_of(x, model.bounds))
 
 
 def make(name: str) -> Classifier:
