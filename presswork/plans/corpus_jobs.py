@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswork.operators import corpus as cp
+from presswork.operators.history import revision_history
 from presswork.session import run_dir, table_version
 from presswork.sources.sinks import write_table
 from presswork.sources.tables import Inputs
@@ -58,3 +59,9 @@ def story_revision_upsert(spark: SparkSession, folder: str, out_dir: str | None
     table = RevisionTable(spark, out)
     table.apply_batches(raw, "_day", batches_per_commit=days_per_commit)
     return table.read()
+
+
+def story_revision_history(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """All revisions that were ever current with their periods, written as a table, to rebuild a past corpus."""
+    rows = Inputs(spark, folder).story_train
+    return write_table(revision_history(rows), out_dir or run_dir(spark, "revision_history", folder))

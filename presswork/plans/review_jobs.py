@@ -9,6 +9,7 @@ from presswork.models.linear import linear_scores
 from presswork.operators import corpus as cp
 from presswork.plans.bayes_jobs import _fit_all, out_of_fold, ranked_sections
 from presswork.plans.features import Corpora
+from presswork.plans.text_jobs import unmasked_docs
 from presswork.session import run_dir
 from presswork.sources.sinks import write_table
 from presswork.sources.tables import Inputs
@@ -107,3 +108,28 @@ def label_error_review(spark: SparkSession, folder: str, out_dir: str | None = N
                          .where("prediction <> section or contradicting > 0"), f"{out}/suspects")
     write_table(listed.join(cp.latest_revisions(c.inputs.story_train).drop("section"), "story_id"), f"{out}/with_stories")
     return listed
+
+
+def original_scoring_comparison(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Each scoring story's section with names masked or not, and with the IDF of the labelled or of the scoring stories.
+
+    Also writes the stories that change section between neither change to the scoring
+    stories' text and weights (names left, their own IDF) and both (names masked, the labelled IDF).
+    """
+    c = Corpora(spark, folder)
+    tfidf, _, nb = _fit_all(c)
+    best, second = (F.get("r", F.lit(i)) for i in (0, 1))
+    out = None
+    for masked, docs in ((True, c.score_docs), (False, unmasked_docs(c.inputs, c.lexicons).checkpoint())):
+        for idf in ("labelled", "scoring"):
+            weights = tfidf.transform(docs, refit_idf=idf == "scoring", n_docs=c.n_score, capped=False)
+            ranked = linear_scores(weights, nb.coefficients(), nb.priors, docs).select("story_id", ranked_sections(nb).alias("r"))
+            part = ranked.select("story_id", F.lit(masked).alias("masked"), F.lit(idf).alias("idf"), best["section"].alias("prediction"),
+                                 (second["less"] - best["less"]).alias("margin"))
+            out = part if out is None else out.unionByName(part)
+    folder_out = out_dir or run_dir(spark, "scoring_comparison", folder)
+    rows = write_table(out, f"{folder_out}/settings")
+    before = rows.where("not masked and idf = 'scoring'").select("story_id", F.col("prediction").alias("before"))
+    after = rows.where("masked and idf = 'labelled'").select("story_id", F.col("prediction").alias("after"))
+    write_table(before.join(after, "story_id").where("before <> after"), f"{folder_out}/changed")
+    return rows
