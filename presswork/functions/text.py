@@ -116,8 +116,3 @@ def coarse_pos(tag: Column) -> Column:
 def fallback_tag(token: Column) -> Column:
     """Tag of a token missing from the lexicon: NNP when capitalised, else NN."""
     return F.when(token.rlike(r"\A\p{Lu}"), F.lit("NNP")).otherwise(F.lit("NN"))
-
-
-def tag_token(token: Column, tag_map: Column) -> Column:
-    """Tag of one token: the lexicon tag of its lower-case form, or the fallback."""
-    return F.coalesce(F.try_element_at(tag_map, F.lower(token)), fallback_tag(token))

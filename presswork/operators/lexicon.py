@@ -57,11 +57,6 @@ class Lexicons:
             out.irregular = irr
         return out
 
-    def tag_map(self):
-        if not self.tags:
-            return F.create_map().cast("map<string,string>")
-        return F.create_map(*[F.lit(x) for k in sorted(self.tags) for x in (k, self.tags[k])])
-
 
 def load_lexicons(inputs) -> Lexicons:
     """Load all four resources from an :class:`~presswork.sources.tables.Inputs`."""

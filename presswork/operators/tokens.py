@@ -42,16 +42,20 @@ def token_rows(texts: DataFrame, text_col: str = "text", keep: tuple[str, ...] =
             .withColumn("pos", F.col("pos").cast("int")))
 
 
-def tag_columns(token, lex: Lexicons):
-    tag = tx.tag_token(token, lex.tag_map())
-    return tag, tx.coarse_pos(tag)
+def with_tags(tokens: DataFrame, lex: Lexicons) -> DataFrame:
+    """``tokens`` with the ``tag`` of each ``token``: the lexicon's for its lower-case form, or the fallback.
+
+    The lexicon has a checked size, so it is sent to all tasks and looked up by hash.
+    """
+    known = tokens.sparkSession.createDataFrame(list(lex.tags.items()), "_form string, _tag string")
+    return (tokens.join(F.broadcast(known), F.lower("token") == F.col("_form"), "left")
+            .withColumn("tag", F.coalesce("_tag", tx.fallback_tag(F.col("token")))).drop("_form", "_tag"))
 
 
 def token_dictionary(tokens: DataFrame, lex: Lexicons, token_col: str = "token") -> DataFrame:
     """Per distinct token: tag, pos_class, lemma, stem and whether the stem is kept."""
     d = tokens.select(F.col(token_col).alias("token")).where(F.col("token").isNotNull()).distinct()
-    tag, cls = tag_columns(F.col("token"), lex)
-    d = d.select("token", tag.alias("tag")).withColumn("pos_class", tx.coarse_pos(F.col("tag")))
+    d = with_tags(d, lex).withColumn("pos_class", tx.coarse_pos(F.col("tag")))
     d = d.withColumn("lemma", lemmatize(F.col("token"), F.col("pos_class"), lex.lemma_keys, lex.irregular))
     d = d.withColumn("stem", porter_stem(F.lower("lemma")))
     keep = F.length("stem") > 1

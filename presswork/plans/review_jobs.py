@@ -113,8 +113,8 @@ def label_error_review(spark: SparkSession, folder: str, out_dir: str | None = N
 def original_scoring_comparison(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Each scoring story's section with names masked or not, and with the IDF of the labelled or of the scoring stories.
 
-    Also writes the stories that change section between neither change to the scoring
-    stories' text and weights (names left, their own IDF) and both (names masked, the labelled IDF).
+    Also writes the stories whose section with names left and the scoring stories' IDF
+    differs from that with names masked and the labelled stories' IDF.
     """
     c = Corpora(spark, folder)
     tfidf, _, nb = _fit_all(c)
