@@ -144,7 +144,7 @@ def boost(rows: DataFrame, classes: list[int], n_terms: int, rounds: int, depth:
     Newton step, scaled by ``rate``.  Without terms or with a single section no tree is grown.
     """
     sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    rows = rows.repartition(-(-sum(sizes.values()) // ROWS), "story_id").sortWithinPartitions("story_id").checkpoint()
+    rows = rows.repartition(1 + sum(sizes.values()) // ROWS, "story_id").sortWithinPartitions("story_id").checkpoint()
     bounds = np.full((n_terms, BINS - 1), np.inf, np.float32)
     weights = rows.select(F.explode(F.arrays_zip("terms", "weights")).alias("x")).select("x.*")
     shares = [i / BINS for i in range(1, BINS)]
