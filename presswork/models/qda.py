@@ -16,9 +16,10 @@ from pyspark.mllib.util import MLUtils
 from pyspark.sql import functions as F
 
 from presswork.models.classifiers import Classifier
-from presswork.models.ridge_cv import MAX_GRAM_FEATURES
 
 SHRINK = 0.1
+#: Most terms of a covariance matrix that the driver decomposes.
+MAX_GRAM_FEATURES = 8192
 
 
 class QdaSections(Classifier):

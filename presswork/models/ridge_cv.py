@@ -1,108 +1,149 @@
 """Ridge classifier with the penalty chosen by leave-one-out error.
 
-Features and +-1 targets are centred once on all training stories.  With
-the centred Gram matrix ``G = Xc'Xc = Q diag(lam) Q'`` (aggregated on the
-executors by ``RowMatrix.computeGramianMatrix``, then decomposed on the
-driver; it is d x d, model-sized), the fit for penalty alpha is
-``W = Q diag(1 / (lam + alpha)) Q' Xc'Yc`` and the leave-one-out residual
-of story i is ``e_i / (1 - h_i)`` with ``h_i = sum_j (q_j' x_i)^2 / (lam_j + alpha)``.
-One distributed pass (``mapInPandas`` with Q broadcast) sums the squared
-leave-one-out residuals of every candidate alpha; the smallest error wins,
-ties to the smaller alpha.
+With centred features ``X`` and +-1 targets ``Y``, and ``M`` the inverse of ``X X' + alpha I``,
+a story's target differs from the fit without that story by ``(M Y)_i / M_ii``.  The matrices have a
+line per story and none per term, so the vocabulary may be of any size.  Spark
+deals each penalty the stories, and one task per penalty sums its errors.  Its weights
+``X' M Y`` are where the fit on all labelled stories starts, which conjugate
+gradients finish with sums over partitioned stories.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presswork.models.classifiers import _Linear, _coef_table
-from presswork.models.vectors import assemble
+from presswork.models.samples import fitting_stories, with_terms
 
 ALPHAS = (0.001, 0.01, 0.1, 1.0)
-#: Widest feature space whose Gram matrix is decomposed on the driver.
-MAX_GRAM_FEATURES = 8192
-
-
-def _moments(data, d: int, classes: list[int]):
-    """n, feature means, target means, X'Y (d x K), centred Gram (d x d)."""
-    n = data.count()
-    k = len(classes)
-    vec = MLUtils.convertVectorColumnsFromML(data.select("features"), "features")
-    gram = RowMatrix(vec.rdd.map(lambda r: r[0])).computeGramianMatrix().toArray()
-    onehot = F.array(*[F.when(F.col("label") == c, 1.0).otherwise(-1.0) for c in classes])
-    xy_rows = (data.select(F.posexplode(F.col("_idx")).alias("p", "j"), "_val", onehot.alias("y"))
-               .select("j", (F.col("_val")[F.col("p")]).alias("x"), "y")
-               .groupBy("j").agg(*[F.sum(F.col("x") * F.col("y")[i]).alias(f"c{i}") for i in range(k)],
-                                 F.sum("x").alias("sx"))).collect()
-    xty = np.zeros((d, k))
-    sx = np.zeros(d)
-    for r in xy_rows:
-        xty[r["j"]] = [r[f"c{i}"] for i in range(k)]
-        sx[r["j"]] = r["sx"]
-    sy = np.array(data.select(*[F.sum(onehot[i]).alias(f"y{i}") for i in range(k)]).first(), dtype=float)
-    mu, ybar = sx / n, sy / n
-    g = gram - n * np.outer(mu, mu)
-    xcyc = xty - n * np.outer(mu, ybar)
-    return n, mu, ybar, g, xcyc
+#: About as many stories of a section choose the penalty; all, if it has fewer.
+CHOOSING_STORIES = 1_500
+#: Largest error of a weight.
+GAP = 1e-7
+#: Terms whose weights are laid out at once.
+TERMS_AT_ONCE = 1_024
+
+
+def story_products(story: np.ndarray, term: np.ndarray, weight: np.ndarray, n: int) -> np.ndarray:
+    """Dot products of all pairs of ``n`` stories, from the weight of each story's terms."""
+    order = np.argsort(term, kind="stable")
+    story, weight = story[order], weight[order]
+    # Terms that no story has take no room.
+    _, term = np.unique(term[order], return_inverse=True)
+    products = np.zeros((n, n))
+    for low in range(0, int(term.max(initial=-1)) + 1, TERMS_AT_ONCE):
+        own = slice(*np.searchsorted(term, [low, low + TERMS_AT_ONCE]))
+        block = np.zeros((n, TERMS_AT_ONCE))
+        block[story[own], term[own] - low] = weight[own]
+        products += block @ block.T
+    return products
+
+
+def judge_penalty(rows: pd.DataFrame, classes: np.ndarray) -> pd.DataFrame:
+    """``alpha, error, terms, start``: squared leave-one-out errors of a penalty, and the weights of its fit.
+
+    ``rows`` has ``alpha, story_id, label, terms, weights``; ``start`` holds a weight per term and class.
+    """
+    rows = rows.sort_values("story_id")
+    alpha, n = float(rows["alpha"].iloc[0]), len(rows)
+    story = np.repeat(np.arange(n), [0 if t is None else len(t) for t in rows["terms"]])
+    term = np.concatenate([np.zeros(0, np.int32), *rows["terms"].dropna()])
+    weight = np.concatenate([np.zeros(0), *rows["weights"].dropna()])
+    targets = np.where(rows["label"].to_numpy()[:, None] == classes, 1.0, -1.0)
+    products = story_products(story, term, weight, n)
+    mean = products.mean(0)
+    inverse = np.linalg.inv(products - mean - mean[:, None] + mean.mean() + alpha * np.eye(n))
+    shares = inverse @ (targets - targets.mean(0))
+    error = float(((shares / np.diag(inverse)[:, None]) ** 2).sum())
+    terms, place = np.unique(term, return_inverse=True)
+    start = [np.bincount(place, weight * share[story], len(terms)) for share in shares.T]
+    return pd.DataFrame({"alpha": [alpha], "error": [error], "terms": [terms], "start": [np.stack(start, 1).ravel()]})
+
+
+def sums_by_term(rows: DataFrame, directions: np.ndarray, shift: np.ndarray) -> np.ndarray:
+    """``T' (T directions - shift)`` for the weights ``T`` of all stories in ``rows`` (``terms, weights``).
+
+    Each task adds up its own stories, and one row per term leaves it.
+    """
+    sent = rows.sparkSession.sparkContext.broadcast((directions, shift))
+
+    def add(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        directions, shift = sent.value
+        total = np.zeros_like(directions)
+        for frame in frames:
+            for terms, weights in zip(frame["terms"], frame["weights"]):
+                total[terms] += np.outer(weights, weights @ directions[terms] - shift)
+        some = np.flatnonzero(total.any(1))
+        yield pd.DataFrame({"term_id": some.astype(np.int32), "part": list(total[some])})
+
+    sums = (rows.mapInPandas(add, "term_id int, part array<double>").groupBy("term_id")
+            .agg(F.array(*[F.sum(F.col("part")[k]) for k in range(len(shift))]).alias("total")).toPandas())
+    out = np.zeros_like(directions)
+    if len(sums):
+        out[sums["term_id"]] = np.stack(sums["total"])
+    return out
+
+
+def finish_fit(rows: DataFrame, weights: np.ndarray, mean: np.ndarray, wanted: np.ndarray, alpha: float) -> np.ndarray:
+    """The ridge weights of all stories in ``rows``, by conjugate gradients from ``weights`` on.
+
+    ``mean`` holds the terms' mean weights and ``wanted`` their products with the centred targets.
+    """
+    def product(w: np.ndarray) -> np.ndarray:
+        return sums_by_term(rows, w, mean @ w) + alpha * w
+
+    left = wanted - product(weights)
+    step, size = left, (left ** 2).sum(0)
+    # The penalty bounds how far a weight is off, given what is left.
+    while np.sqrt(size.max()) > GAP * alpha:
+        moved = product(step)
+        length = size / np.maximum((step * moved).sum(0), np.finfo(float).tiny)
+        weights, left = weights + length * step, left - length * moved
+        before, size = size, (left ** 2).sum(0)
+        step = left + size / np.maximum(before, np.finfo(float).tiny) * step
+    return weights
 
 
 class RidgeCVSections(_Linear):
+    """Ridge on +-1 targets with the penalty of least leave-one-out error; ties go to the smaller one."""
+
     def __init__(self, alphas=ALPHAS):
         super().__init__("ridge_cv")
         self.alphas = tuple(alphas)
 
     def fit(self, feats, stories, n_features, vocabulary=None):
-        spark = feats.sparkSession
-        if n_features > MAX_GRAM_FEATURES:
-            raise ValueError(f"{n_features} features exceed the Gram bound {MAX_GRAM_FEATURES}")
         self.classes = self._classes_of(stories)
-        classes, k, d = self.classes, len(self.classes), n_features
-        vecs = assemble(feats, stories, d)
-        grouped = (feats.groupBy("story_id").agg(F.array_sort(F.collect_list(F.struct("term_id", "weight"))).alias("_t")))
-        data = (vecs.join(grouped, "story_id", "left")
-                .withColumn("_idx", F.transform(F.coalesce("_t", F.array().cast("array<struct<term_id:int,weight:double>>")), lambda x: x["term_id"]))
-                .withColumn("_val", F.transform(F.coalesce("_t", F.array().cast("array<struct<term_id:int,weight:double>>")), lambda x: x["weight"]))
-                .drop("_t").persist())
-        n, mu, ybar, g, xcyc = _moments(data, d, classes)
-        lam, q = np.linalg.eigh(g)
-        lam = np.clip(lam, 0.0, None)
-        qt_xcyc = q.T @ xcyc                       # d x K
-        qt_mu = q.T @ mu
-        bq = spark.sparkContext.broadcast(q)
-        alphas = self.alphas
-
-        def loo(batches):
-            import pandas as pd
-            qq = bq.value
-            for pdf in batches:
-                m = len(pdf)
-                z = np.zeros((m, d))
-                for r, (idx, val) in enumerate(zip(pdf["_idx"], pdf["_val"])):
-                    if len(idx):
-                        z[r] = np.asarray(val, dtype=float) @ qq[np.asarray(idx, dtype=int)]
-                z -= qt_mu
-                y = np.where(np.asarray(pdf["label"])[:, None] == np.asarray(classes)[None, :], 1.0, -1.0) - ybar
-                errs = []
-                for a in alphas:
-                    inv = 1.0 / (lam + a)
-                    pred = (z * inv) @ qt_xcyc
-                    h = (z * z) @ inv
-                    e = (y - pred) / (1.0 - h)[:, None]
-                    errs.append(float((e * e).sum()))
-                yield pd.DataFrame([errs], columns=[f"a{i}" for i in range(len(alphas))])
-
-        schema = ", ".join(f"a{i} double" for i in range(len(alphas)))
-        sums = data.select("label", "_idx", "_val").mapInPandas(loo, schema).agg(
-            *[F.sum(f"a{i}").alias(f"a{i}") for i in range(len(alphas))]).first()
-        data.unpersist()
-        errors = [sums[f"a{i}"] for i in range(len(alphas))]
-        best = min(range(len(alphas)), key=lambda i: (errors[i], alphas[i]))
-        self.alpha, self.loo_errors = alphas[best], errors
-        w = q @ (qt_xcyc / (lam + self.alpha)[:, None])   # d x K
-        b = ybar - mu @ w
-        self.coefs = _coef_table(spark, [list(w[:, i]) for i in range(k)])
-        self.intercepts = [float(x) for x in b]
+        classes = np.array(self.classes)
+        chosen = with_terms(fitting_stories(stories, CHOOSING_STORIES).select("story_id", "label"), feats)
+        judged = {r["alpha"]: r for r in
+                  chosen.withColumn("alpha", F.explode(F.array(*[F.lit(float(a)) for a in self.alphas])))
+                  .groupBy("alpha").applyInPandas(lambda rows: judge_penalty(rows, classes),
+                                                  "alpha double, error double, terms array<int>, start array<double>").collect()}
+        self.loo_errors = [judged[float(a)]["error"] for a in self.alphas]
+        self.alpha = min(zip(self.loo_errors, self.alphas))[1]
+        start = np.zeros((n_features, len(classes)))
+        best = judged[float(self.alpha)]
+        start[best["terms"]] = np.reshape(best["start"], (-1, len(classes)))
+
+        sizes = {r["label"]: r["count"] for r in stories.groupBy("label").count().collect()}
+        n = sum(sizes.values())
+        target_mean = np.array([2 * sizes[c] / n - 1 for c in self.classes])
+        totals = (feats.join(stories.select("story_id", "label"), "story_id").groupBy("term_id")
+                  .agg(F.sum("weight"), *[F.sum(F.when(F.col("label") == c, F.col("weight")).otherwise(0.0)) for c in self.classes])
+                  .toPandas().to_numpy(float))
+        term, total, own = totals[:, 0].astype(int), totals[:, 1], totals[:, 2:]
+        mean, wanted = np.zeros(n_features), np.zeros_like(start)
+        mean[term] = total / n
+        wanted[term] = 2 * own - total[:, None] * (1 + target_mean)
+
+        rows = with_terms(stories.select("story_id"), feats).where("terms is not null").select("terms", "weights").persist()
+        weights = finish_fit(rows, start, mean, wanted, self.alpha)
+        rows.unpersist()
+        self.coefs = _coef_table(feats.sparkSession, weights.T.tolist())
+        self.intercepts = (target_mean - mean @ weights).tolist()
         return self

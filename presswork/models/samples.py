@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 FIT_STORIES = 5_000
 
 
-def fitting_stories(stories: DataFrame) -> DataFrame:
-    """The rows of ``stories`` (``story_id, label``) that are used for fitting."""
+def fitting_stories(stories: DataFrame, most: int = FIT_STORIES) -> DataFrame:
+    """The rows of ``stories`` (``story_id, label``) that are used for fitting, about ``most`` of a section."""
     parts = 1 << 30
     sizes = {r["label"]: r["count"] for r in stories.groupBy("label").count().collect()}
-    bound = F.create_map(*[F.lit(x) for label, n in sizes.items() for x in (label, int(parts * min(1, FIT_STORIES / n)))])
+    bound = F.create_map(*[F.lit(x) for label, n in sizes.items() for x in (label, int(parts * min(1, most / n)))])
     return stories.where(F.pmod(F.xxhash64("story_id"), F.lit(parts)) < bound[F.col("label")])
 
 

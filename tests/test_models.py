@@ -73,3 +73,28 @@ def test_ridge_cv_leave_one_out_errors_match_refits(separable):
     assert model.loo_errors == pytest.approx(expected, rel=1e-8)
     best = min(range(len(expected)), key=lambda i: (expected[i], model.alphas[i]))
     assert model.alpha == model.alphas[best]
+
+
+def test_ridge_cv_takes_more_terms_than_a_terms_by_terms_matrix_could(separable, spark):
+    """The same weights at term numbers far apart give the same errors, fit and predictions."""
+    from presswork.models.ridge_cv import RidgeCVSections
+    x, y, fdf, sdf = separable
+    near = RidgeCVSections().fit(fdf, sdf, N_FEATURES)
+    spread = fdf.withColumn("term_id", (fdf.term_id * 5_000 + 17).cast("int"))
+    far = RidgeCVSections().fit(spread, sdf, 5_000 * N_FEATURES)
+    assert far.loo_errors == pytest.approx(near.loo_errors, rel=1e-9) and far.alpha == near.alpha
+    assert _coef_matrix(far)[:, 17::5_000] == pytest.approx(_coef_matrix(near), abs=1e-6)
+    assert sorted(far.predict(spread, sdf).collect()) == sorted(near.predict(fdf, sdf).collect())
+
+
+@pytest.mark.parametrize("choosing", [1_500, 6])
+def test_ridge_cv_fits_all_stories_with_the_chosen_penalty(separable, monkeypatch, choosing):
+    from presswork.models import ridge_cv
+    monkeypatch.setattr(ridge_cv, "CHOOSING_STORIES", choosing)
+    x, y, fdf, sdf = separable
+    model = ridge_cv.RidgeCVSections().fit(fdf, sdf, N_FEATURES)
+    xc = x - x.mean(axis=0)
+    t = np.where(y[:, None] == np.array(model.classes), 1.0, -1.0)
+    w = np.linalg.solve(xc.T @ xc + model.alpha * np.eye(N_FEATURES), xc.T @ (t - t.mean(axis=0)))
+    assert _coef_matrix(model) == pytest.approx(w.T, abs=1e-6)
+    assert model.intercepts == pytest.approx(t.mean(axis=0) - x.mean(axis=0) @ w, abs=1e-6)
