@@ -133,8 +133,8 @@ class RidgeCVSections(_Linear):
         sizes = {r["label"]: r["count"] for r in stories.groupBy("label").count().collect()}
         n = sum(sizes.values())
         target_mean = np.array([2 * sizes[c] / n - 1 for c in self.classes])
-        totals = (feats.join(stories.select("story_id", "label"), "story_id").groupBy("term_id")
-                  .agg(F.sum("weight"), *[F.sum(F.when(F.col("label") == c, F.col("weight")).otherwise(0.0)) for c in self.classes])
+        totals = (feats.select("story_id", "term_id", "weight").join(stories.select("story_id", "label"), "story_id")
+                  .groupBy("term_id").agg(F.sum("weight"), *[F.sum(F.when(F.col("label") == c, F.col("weight")).otherwise(0.0)) for c in self.classes])
                   .toPandas().to_numpy(float))
         term, total, own = totals[:, 0].astype(int), totals[:, 1], totals[:, 2:]
         mean, wanted = np.zeros(n_features), np.zeros_like(start)

@@ -80,7 +80,7 @@ def test_ridge_cv_takes_more_terms_than_a_terms_by_terms_matrix_could(separable,
     from presswork.models.ridge_cv import RidgeCVSections
     x, y, fdf, sdf = separable
     near = RidgeCVSections().fit(fdf, sdf, N_FEATURES)
-    spread = fdf.withColumn("term_id", (fdf.term_id * 5_000 + 17).cast("int"))
+    spread = fdf.withColumn("term_id", (fdf.term_id * 5_000 + 17).cast("int")).join(sdf, "story_id")  # labels ride along
     far = RidgeCVSections().fit(spread, sdf, 5_000 * N_FEATURES)
     assert far.loo_errors == pytest.approx(near.loo_errors, rel=1e-9) and far.alpha == near.alpha
     assert _coef_matrix(far)[:, 17::5_000] == pytest.approx(_coef_matrix(near), abs=1e-6)
