@@ -98,3 +98,17 @@ def test_ridge_cv_fits_all_stories_with_the_chosen_penalty(separable, monkeypatc
     w = np.linalg.solve(xc.T @ xc + model.alpha * np.eye(N_FEATURES), xc.T @ (t - t.mean(axis=0)))
     assert _coef_matrix(model) == pytest.approx(w.T, abs=1e-6)
     assert model.intercepts == pytest.approx(t.mean(axis=0) - x.mean(axis=0) @ w, abs=1e-6)
+
+
+def test_quadratic_discriminant_picks_the_highest_posterior(separable):
+    x, y, fdf, sdf = separable
+    model = clf.make("quadratic_discriminant").fit(fdf, sdf, N_FEATURES)
+    scores = []
+    for c in range(4):
+        own = x[y == c]
+        spread = (1 - model.shrink) * np.cov(own.T) + model.shrink * np.eye(N_FEATURES)
+        off = x - own.mean(axis=0)
+        scores.append(np.log(len(own) / len(x)) - np.linalg.slogdet(spread)[1] / 2
+                      - (off @ np.linalg.inv(spread) * off).sum(axis=1) / 2)
+    expected = dict(enumerate(np.argmax(scores, axis=0).tolist()))
+    assert {r["story_id"]: r["prediction"] for r in model.predict(fdf, sdf).collect()} == expected
