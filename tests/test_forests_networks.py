@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from presswork.models import classifiers as clf
-from presswork.models.trees import best_cut, disorder, grow_tree, join_trees, mean_votes, random_cut
+from presswork.models.trees import best_cut, disorder, grow_tree, join_trees, mean_votes, pack_tree, random_cut, unpack_tree
 
 
 @pytest.fixture(scope="module")
@@ -54,3 +54,13 @@ def test_trees_grow_until_leaves_are_pure(cut):
     x, classes = np.arange(200, dtype=np.float32)[:, None], np.eye(2)[np.arange(200) % 2]
     tree = grow_tree(x, classes, np.random.default_rng(1), cut, bootstrap=False)
     assert (mean_votes(*join_trees([tree, tree]), x) == classes).all()
+
+
+def test_packed_trees_are_small_and_whole():
+    """A forest passes through the driver, so its trees travel in a fraction of their size and come back as they were."""
+    rng = np.random.default_rng(4)
+    x, classes = rng.random((3000, 5)).astype(np.float32), np.eye(4)[rng.integers(0, 4, 3000)]
+    tree = grow_tree(x, classes, rng, random_cut, bootstrap=False)
+    packed = pack_tree(tree)
+    assert len(packed) < sum(part.nbytes for part in tree) / 4
+    assert all((a == b).all() for a, b in zip(tree, unpack_tree(packed)))
