@@ -112,3 +112,20 @@ def test_quadratic_discriminant_picks_the_highest_posterior(separable):
                       - (off @ np.linalg.inv(spread) * off).sum(axis=1) / 2)
     expected = dict(enumerate(np.argmax(scores, axis=0).tolist()))
     assert {r["story_id"]: r["prediction"] for r in model.predict(fdf, sdf).collect()} == expected
+
+
+def test_ridge_cv_sums_pairs_of_terms_in_one_pass(separable, monkeypatch):
+    """A vocabulary of moderate size needs no pass over the stories per step, and gets the same weights."""
+    from presswork.models import ridge_cv
+    x, y, fdf, sdf = separable
+    steps = ridge_cv.finish_fit
+
+    def coefs():
+        model = ridge_cv.RidgeCVSections().fit(fdf, sdf, N_FEATURES)
+        return [x for r in sorted(model.coefs.collect()) for x in r["coefs"]] + model.intercepts
+
+    monkeypatch.setattr(ridge_cv, "finish_fit", None)
+    at_once = coefs()
+    monkeypatch.setattr(ridge_cv, "finish_fit", steps)
+    monkeypatch.setattr(ridge_cv, "PAIRED_TERMS", 0)
+    assert at_once == pytest.approx(coefs(), abs=1e-6)
