@@ -7,6 +7,7 @@ import pytest
 from presswork.operators import tokens as tk
 from presswork.operators.lexicon import Lexicons
 from presswork.plans.features import Corpora
+from presswork.streaming.jobs import _Cleaner
 
 STORIES = [(1, "The cats don't sleep; well-known DOGS' bark."), (2, ""), (3, "5G 's (really) rock'n'roll café’"), (4, "?!")]
 
@@ -40,3 +41,12 @@ def test_each_corpus_is_cleaned_once(spark, calls):
     assert docs == {r.story_id: r.doc for r in c.score_docs.collect()} and sorted(docs) == [1, 2, 3, 4]
     assert docs[2] == docs[4] == "" and "sleep" in docs[1]
     assert len(calls) == 2
+
+
+def test_a_batch_of_one_file_is_cleaned_by_all_cores(spark, calls):
+    cleaner = _Cleaner.__new__(_Cleaner)
+    cleaner.lex, cleaner.mask = Lexicons(stop_words=["the"]), None
+    batch = spark.createDataFrame(STORIES, "story_id long, story string").coalesce(1)
+    docs = sorted(cleaner.docs(batch).collect())
+    assert len(calls) == 1 and calls[0] > 1
+    assert docs == sorted(tk.preprocess(batch, None, cleaner.lex).collect())
