@@ -10,7 +10,7 @@ from presswork.operators import corpus as cp
 from presswork.plans.bayes_jobs import _fit_all, out_of_fold, ranked_sections
 from presswork.plans.features import Corpora
 from presswork.plans.text_jobs import unmasked_docs
-from presswork.session import run_dir
+from presswork.session import run_dir, stored
 from presswork.sources.sinks import write_table
 from presswork.sources.tables import Inputs
 
@@ -74,7 +74,7 @@ def confident_section_routing(spark: SparkSession, folder: str, share: float = 0
     held_out = out_of_fold(c).select((F.get("ranked", F.lit(0))["section"] == F.col("section")).alias("right"), _margin(F.col("ranked")).alias("margin"))
     limit = least_margin(held_out, share).first()
     tfidf, _, nb = _fit_all(c)
-    scores = linear_scores(tfidf.transform(c.score_docs, capped=False), nb.coefficients(), nb.priors, c.score_docs)
+    scores = linear_scores(tfidf.weigh(c.score_counts, capped=False), nb.coefficients(), nb.priors, c.score_docs)
     routed = (scores.select("story_id", ranked_sections(nb).alias("ranked"))
               .select("story_id", F.col("ranked")[0]["section"].alias("prediction"), _margin(F.col("ranked")).alias("margin"),
                       F.lit(limit.threshold).cast("double").alias("threshold"))
@@ -120,9 +120,10 @@ def original_scoring_comparison(spark: SparkSession, folder: str, out_dir: str |
     tfidf, _, nb = _fit_all(c)
     best, second = (F.get("r", F.lit(i)) for i in (0, 1))
     out = None
-    for masked, docs in ((True, c.score_docs), (False, unmasked_docs(c.inputs, c.lexicons).checkpoint())):
+    unmasked = stored(unmasked_docs(c.inputs, c.lexicons))
+    for masked, docs, counts in ((True, c.score_docs, c.score_counts), (False, unmasked, stored(tfidf.counts(unmasked)))):
         for idf in ("labelled", "scoring"):
-            weights = tfidf.transform(docs, refit_idf=idf == "scoring", n_docs=c.n_score, capped=False)
+            weights = tfidf.weigh(counts, refit_idf=idf == "scoring", n_docs=c.n_score, capped=False)
             ranked = linear_scores(weights, nb.coefficients(), nb.priors, docs).select("story_id", ranked_sections(nb).alias("r"))
             part = ranked.select("story_id", F.lit(masked).alias("masked"), F.lit(idf).alias("idf"), best["section"].alias("prediction"),
                                  (second["less"] - best["less"]).alias("margin"))
