@@ -44,6 +44,19 @@ def test_ridge_matches_closed_form(separable):
         assert model.intercepts[k] == pytest.approx(b, abs=1e-6)
 
 
+def test_ridge_fits_all_sections_in_the_same_passes(separable, monkeypatch):
+    """A large vocabulary and a small penalty take as many passes over the stories as there are terms in use, and get exact weights."""
+    from presswork.models import ridge_cv
+    x, y, fdf, sdf = separable
+    passes, sums = [], ridge_cv.sums_by_term
+    monkeypatch.setattr(ridge_cv, "sums_by_term", lambda *args: passes.append(1) or sums(*args))
+    model = clf.RidgeSections(alpha=0.01).fit(fdf.withColumn("term_id", (fdf.term_id * 1_000).cast("int")), sdf, 1_000 * N_FEATURES)
+    xc, t = x - x.mean(axis=0), np.where(y[:, None] == np.array(model.classes), 1.0, -1.0)
+    w = np.linalg.solve(xc.T @ xc + 0.01 * np.eye(N_FEATURES), xc.T @ (t - t.mean(axis=0)))
+    assert _coef_matrix(model)[:, ::1_000] == pytest.approx(w.T, abs=1e-6)
+    assert 0 < len(passes) <= 2 * N_FEATURES
+
+
 @pytest.mark.parametrize("name", ["ridge", "svm_one_vs_rest", "svm_one_vs_one", "logistic_regression"])
 def test_one_prediction_per_story_from_known_sections(separable, name):
     x, y, fdf, sdf = separable
