@@ -64,3 +64,11 @@ def test_packed_trees_are_small_and_whole():
     packed = pack_tree(tree)
     assert len(packed) < sum(part.nbytes for part in tree) / 4
     assert all((a == b).all() for a, b in zip(tree, unpack_tree(packed)))
+
+
+def test_nodes_within_a_tree_take_little_room():
+    """Forests of several models are in the driver at once, so their trees hold no votes but those of leaves."""
+    rng = np.random.default_rng(4)
+    x, classes = rng.random((3000, 5)).astype(np.float32), np.eye(4)[rng.integers(0, 4, 3000)]
+    tree = grow_tree(x, classes, rng, random_cut, bootstrap=False)
+    assert len(pack_tree(tree)) < 8 * len(tree.feature)
