@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+import re
+
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from presswork.operators import masking as mk
@@ -63,3 +67,15 @@ def test_masking_escapes_pattern_characters(spark):
     names = ["a+b (x)", "c$d"]
     df = spark.createDataFrame([("see a+b (x) and c$d or ab x",)], "s string")
     assert df.select(mk.mask_column(F.col("s"), names, "person")).first()[0] == "see person and person or ab x"
+
+
+def test_masking_takes_names_of_any_length_and_keeps_them_out_of_the_plan(spark, monkeypatch):
+    made = random.Random(7)
+    parts = ["ra", "o", " ", "é", "sen", "\U0001f600", ".", "vikram"]
+    names = ["".join(made.choice(parts) for _ in range(made.randint(1, 9))) for _ in range(200)]
+    texts = ["".join(made.choice(parts) for _ in range(made.randint(0, 60))) for _ in range(300)]
+    pattern = re.compile("|".join(map(re.escape, sorted(names, key=len, reverse=True))))
+    monkeypatch.setattr(mk, "SLICE", 50)
+    assert mk.NameTable(names).replace(pa.array(["", *texts])[1:], b"person").to_pylist() == [pattern.sub("person", t) for t in texts]
+    df = spark.createDataFrame([(t,) for t in texts], "s string").select(mk.mask_column(F.col("s"), names, "person"))
+    assert max(names, key=len) not in df._jdf.queryExecution().toString()
