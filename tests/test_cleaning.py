@@ -50,3 +50,15 @@ def test_a_batch_of_one_file_is_cleaned_by_all_cores(spark, calls):
     docs = sorted(cleaner.docs(batch).collect())
     assert len(calls) == 1 and calls[0] > 1
     assert docs == sorted(tk.preprocess(batch, None, cleaner.lex).collect())
+
+
+def test_pieces_between_blanks_are_stemmed_once_however_many_there_are(spark, monkeypatch):
+    texts = [*STORIES, (5, "#Cats @dogs 5%  U.S.A. cats cats\tdogs\nran."), (6, " "), (7, "the cats the U.S.A.")]
+    lex = Lexicons(stop_words=["the"])
+    stories = spark.createDataFrame(texts, "story_id long, text string").repartition(3)
+    rows = tk.token_rows(tk.clean_text(stories, None, "text"), outer=True)
+    expected = sorted(tk.docs_from_rows(rows, tk.token_dictionary(rows, lex)).collect())
+    assert sorted(tk.stemmed_docs(stories, lex).collect()) == expected
+    assert sum(r.piece == "cats" for r in tk.text_pieces(stories).collect()) == 1
+    monkeypatch.setattr(tk, "MAX_PIECES", 3)
+    assert sorted(tk.stemmed_docs(stories, lex).collect()) == expected
